@@ -88,18 +88,19 @@ _NORMALIZED_LEVEL = """upper(CASE experience_level WHEN 'EN' THEN 'Entry' WHEN '
                      ELSE experience_level END)"""
 
 PREDICTION_DRIFT_BY_GROUP_SQL = f"""
-WITH p AS (SELECT {_NORMALIZED_LEVEL} AS level,
-                  avg(predicted_salary) AS avg_predicted, count(*) AS predictions
-           FROM clean_predictions GROUP BY 1),
-     o AS (SELECT {_NORMALIZED_LEVEL} AS level,
-                  avg(salary_in_usd) AS avg_observed, count(*) AS jobs
-           FROM clean_salaries GROUP BY 1)
 SELECT coalesce(p.level, o.level) AS experience_level,
        p.avg_predicted, o.avg_observed,
        coalesce(p.predictions, 0) AS predictions,
        coalesce(o.jobs, 0) AS jobs,
        p.avg_predicted - o.avg_observed AS drift
-FROM p FULL OUTER JOIN o ON p.level IS NOT DISTINCT FROM o.level
+FROM (SELECT {_NORMALIZED_LEVEL} AS level,
+             avg(predicted_salary) AS avg_predicted, count(*) AS predictions
+      FROM clean_predictions GROUP BY 1) p
+FULL OUTER JOIN
+     (SELECT {_NORMALIZED_LEVEL} AS level,
+             avg(salary_in_usd) AS avg_observed, count(*) AS jobs
+      FROM clean_salaries GROUP BY 1) o
+ON p.level IS NOT DISTINCT FROM o.level
 """
 
 
