@@ -108,17 +108,30 @@ def salary_summary(clean: DataFrame, order_col: str | None = "record_id") -> Dat
     """Mean truncated USD salary, mean remote ratio, row count and a company size.
 
     One row per exact (experience_level, job_title).  ``company_size`` comes
-    from the group's row with the smallest ``order_col``; rows without an
-    order value fall back to the smallest company_size of the group.
+    from the group's row with the smallest ``order_col`` (rows without an
+    order value rank last).
+
+    Two phases: a hash aggregate by (level, title, company_size) reduces the
+    rows to sums, counts and the smallest order value per size; only those
+    partials meet the string-valued ``min_by``, which Spark runs as a sort
+    aggregate.  The sums are of whole numbers, so the means are exact.
     """
-    size = F.min("company_size")
-    if order_col and order_col in clean.columns:
-        size = F.coalesce(F.min_by("company_size", order_col), size)
-    return clean.groupBy("experience_level", "job_title").agg(
-        F.avg("salary_in_usd").alias("average_salary"),
-        F.avg("remote_ratio").alias("remote_ratio_mean"),
-        F.count(F.lit(1)).alias("total_jobs"),
-        size.alias("company_size"),
+    order = (
+        F.coalesce(F.col(order_col), F.lit(2**63 - 1))
+        if order_col and order_col in clean.columns
+        else F.lit(0)
+    )
+    partial = clean.groupBy("experience_level", "job_title", "company_size").agg(
+        F.sum(F.col("salary_in_usd").cast("double")).alias("usd_sum"),
+        F.sum(F.col("remote_ratio").cast("double")).alias("remote_sum"),
+        F.count(F.lit(1)).alias("n"),
+        F.min(order).alias("first_order"),
+    )
+    return partial.groupBy("experience_level", "job_title").agg(
+        (F.sum("usd_sum") / F.sum("n")).alias("average_salary"),
+        (F.sum("remote_sum") / F.sum("n")).alias("remote_ratio_mean"),
+        F.sum("n").cast("bigint").alias("total_jobs"),
+        F.min_by("company_size", "first_order").alias("company_size"),
     )
 
 
