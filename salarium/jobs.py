@@ -80,6 +80,16 @@ def remote_mix_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.remote_mix_by_level(_clean(spark, data_dir))
 
 
+def salary_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean local and USD salary per currency, with the implied conversion rate."""
+    return summary.salary_by_currency(_clean(spark, data_dir))
+
+
+def top_paid_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-paid titles (with at least five jobs) per experience level."""
+    return summary.top_paid_titles(_clean(spark, data_dir))
+
+
 def salary_by_company_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.salary_by_company_region(_clean(spark, data_dir))
 

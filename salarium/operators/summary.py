@@ -104,6 +104,29 @@ ON p.level IS NOT DISTINCT FROM o.level
 """
 
 
+SALARY_BY_CURRENCY_SQL = """
+SELECT salary_currency,
+       count(*) AS total_jobs,
+       avg(salary) AS average_local_salary,
+       avg(salary_in_usd) AS average_salary,
+       sum(CAST(salary_in_usd AS DOUBLE)) / nullif(sum(salary), 0) AS usd_per_unit
+FROM clean_salaries
+GROUP BY salary_currency
+"""
+
+TOP_PAID_TITLES_SQL = """
+SELECT experience_level, job_title, average_salary, total_jobs, pay_rank
+FROM (SELECT experience_level, job_title,
+             avg(salary_in_usd) AS average_salary, count(*) AS total_jobs,
+             rank() OVER (PARTITION BY experience_level
+                          ORDER BY avg(salary_in_usd) DESC) AS pay_rank
+      FROM clean_salaries
+      GROUP BY experience_level, job_title
+      HAVING count(*) >= 5)
+WHERE pay_rank <= 10
+"""
+
+
 def salary_summary(clean: DataFrame, order_col: str | None = "record_id") -> DataFrame:
     """Mean truncated USD salary, mean remote ratio, row count and a company size.
 
@@ -239,3 +262,45 @@ def approx_salary_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY)
             F.col("q")[2].cast("bigint").alias("p75"),
         )
     )
+
+
+def salary_by_currency(clean: DataFrame) -> DataFrame:
+    """Jobs, mean local salary, mean USD salary and the implied USD rate per currency.
+
+    ``usd_per_unit`` is total USD over total local salary, a check of the
+    conversion each record carries (NULL when local salaries sum to 0).
+    """
+    return clean.groupBy("salary_currency").agg(
+        F.count(F.lit(1)).alias("total_jobs"),
+        F.avg("salary").alias("average_local_salary"),
+        F.avg("salary_in_usd").alias("average_salary"),
+        (
+            F.sum(F.col("salary_in_usd").cast("double"))
+            / F.when(F.sum("salary") != 0, F.sum("salary"))
+        ).alias("usd_per_unit"),
+    )
+
+
+# Titles need this many jobs to enter the ranking, and each level keeps this many ranks.
+TOP_TITLES_MIN_JOBS = 5
+TOP_TITLES_PER_LEVEL = 10
+
+
+def top_paid_titles(clean: DataFrame, min_jobs: int = TOP_TITLES_MIN_JOBS,
+                    top: int = TOP_TITLES_PER_LEVEL) -> DataFrame:
+    """Best-paid titles per experience level: a top-k report over the title summary.
+
+    The window runs over per-title aggregates (one row per level and title),
+    never over the salary rows; ties share a rank.
+    """
+    from pyspark.sql import Window
+
+    per_title = (
+        clean.groupBy("experience_level", "job_title")
+        .agg(F.avg("salary_in_usd").alias("average_salary"), F.count(F.lit(1)).alias("total_jobs"))
+        .filter(F.col("total_jobs") >= min_jobs)
+    )
+    w = Window.partitionBy("experience_level").orderBy(F.col("average_salary").desc())
+    return per_title.withColumn("pay_rank", F.rank().over(w)).filter(F.col("pay_rank") <= top).select(
+        "experience_level", "job_title", "average_salary", "total_jobs", F.col("pay_rank").cast("bigint")
+    )

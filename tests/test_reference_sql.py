@@ -15,9 +15,11 @@ from salarium.operators.summary import (
     PREDICTION_SUMMARY_SQL,
     REMOTE_MIX_BY_LEVEL_SQL,
     SALARY_BY_COMPANY_REGION_SQL,
+    SALARY_BY_CURRENCY_SQL,
     SALARY_BY_RESIDENCE_COUNTRY_SQL,
     SALARY_BY_YEAR_AND_LEVEL_SQL,
     SALARY_SUMMARY_SQL,
+    TOP_PAID_TITLES_SQL,
 )
 from salarium.plans.warehouse import WAREHOUSE_PREDICTIONS_SQL, WAREHOUSE_SALARIES_SQL
 
@@ -39,6 +41,8 @@ CASES = [
     (jobs.salary_quality_report, SALARY_QUALITY_REPORT_SQL),
     (jobs.load_warehouse_salaries, with_clean_views(WAREHOUSE_SALARIES_SQL)),
     (jobs.load_warehouse_predictions, with_clean_views(WAREHOUSE_PREDICTIONS_SQL)),
+    (jobs.salary_by_currency, with_clean_views(SALARY_BY_CURRENCY_SQL)),
+    (jobs.top_paid_titles, with_clean_views(TOP_PAID_TITLES_SQL)),
 ]
 
 
