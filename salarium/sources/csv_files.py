@@ -60,7 +60,20 @@ def _tokenise(batches):
                 out["record_no"].append(record_no)
                 out["header"].append(header)
                 out["fields"].append(row)
-        yield pd.DataFrame(out)
+        if out["file_name"]:
+            yield pd.DataFrame(out)
+
+
+def landed_files(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """(file_name, content) for every CSV file landed in ``folder``.
+
+    Spark reads each file whole as one row, in parallel across files; the
+    name comes from the file metadata column.
+    """
+    whole = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    return whole.select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
+    )
 
 
 def csv_records(files: DataFrame) -> DataFrame:

@@ -28,6 +28,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def name_by_position(df: DataFrame, names: list[str]) -> DataFrame:
+    """Rename columns by position, as rows fetched without names need.
+
+    A width other than ``len(names)`` is an error rather than a silent
+    misalignment.
+    """
+    if len(df.columns) != len(names):
+        raise ValueError(f"expected {len(names)} columns, got {len(df.columns)}")
+    return df.toDF(*names)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

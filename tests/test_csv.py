@@ -72,3 +72,21 @@ def test_published_messages_match_dict_reader(spark, odd):
         for i, row in enumerate(_dict_reader_messages(content), start=1):
             expected[(name, i)] = row
     assert got == expected
+
+
+def test_landed_folder_reads_each_file_whole(spark, tmp_dir):
+    from salarium.sources.csv_files import landed_files
+
+    with open(f"{tmp_dir}/export_a.csv", "w", newline="") as fh:
+        fh.write(EXPORT)
+    with open(f"{tmp_dir}/export_b.csv", "w", newline="") as fh:
+        fh.write("work_year,job_title\n2024,Solo\n")
+    with open(f"{tmp_dir}/notes.txt", "w") as fh:
+        fh.write("not an export")
+    files = landed_files(spark, tmp_dir)
+    rows = bind_salary_fields(csv_records(files)).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name, []).append(r)
+    assert sorted(by_file) == ["export_a.csv", "export_b.csv"]
+    assert len(by_file["export_a.csv"]) == 5 and by_file["export_b.csv"][0].job_title == "Solo"

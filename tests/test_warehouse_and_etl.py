@@ -105,3 +105,14 @@ def test_daily_refresh_counts_each_message_once(spark, odd):
     extra = clean_salaries(ingested.withColumn("record_id", F.lit(None).cast("bigint"))).count()
     assert refreshed.agg(F.sum("total_jobs")).first()[0] == jobs.clean_salaries(spark, odd).count() + extra
     assert refreshed.filter(F.col("employment_type").isNotNull()).count() == 0
+
+
+def test_name_by_position_checks_width(spark):
+    from salarium.schemas import PREDICTION_LOG_SCHEMA
+    from salarium.sources.tables import name_by_position
+
+    raw = spark.createDataFrame([(2024, "SE", "FT", "T", "US", 0, "US", "M", 1.0)])
+    named = name_by_position(raw, PREDICTION_LOG_SCHEMA.fieldNames())
+    assert named.columns == PREDICTION_LOG_SCHEMA.fieldNames()
+    with pytest.raises(ValueError):
+        name_by_position(raw.drop("_1"), PREDICTION_LOG_SCHEMA.fieldNames())
