@@ -156,7 +156,9 @@ def json_object_fields(payload: Column, fields: list[str]) -> Column:
         data["kinds"] = kinds
         return pd.DataFrame(data)
 
-    return _decode(payload)
+    # Marked nondeterministic only so the optimizer never copies the call
+    # into a pushed-down filter, which would decode every payload twice.
+    return _decode.asNondeterministic()(payload)
 
 
 def missing_fields(kinds: Column, fields: list[str]) -> Column:
