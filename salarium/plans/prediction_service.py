@@ -4,12 +4,19 @@ Each request gets a score or an error.  Valid requests are appended to the
 prediction log with their raw values (not the normalised features) and the
 score.  Results are written once and the log append is derived from the
 written results, so the request parsing runs a single time.
+
+The log is a Parquet folder partitioned by ``ingest_batch``: every run (or
+stream micro-batch) appends by writing its own partition with overwrite, so
+a retried run replaces its rows instead of logging them twice.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salarium.operators.features import request_features
 from salarium.operators.model import score
@@ -19,6 +26,10 @@ from salarium.schemas import PREDICTION_LOG_SCHEMA, REQUEST_FIELDS
 from salarium.sources.requests import parse_requests
 
 LOG_COLUMNS = PREDICTION_LOG_SCHEMA.fieldNames()
+LOG_BATCH_COLUMN = "ingest_batch"
+LOG_TABLE_SCHEMA = T.StructType(
+    PREDICTION_LOG_SCHEMA.fields + [T.StructField(LOG_BATCH_COLUMN, T.LongType())]
+)
 
 
 def score_requests(
@@ -54,13 +65,21 @@ def log_rows(results: DataFrame, with_request_id: bool = False) -> DataFrame:
 def ensure_log(spark: SparkSession, log_dir: str) -> None:
     """Create an empty prediction log when none exists; existing rows are kept."""
     if not path_exists(spark, log_dir):
-        spark.createDataFrame([], PREDICTION_LOG_SCHEMA).write.mode("append").parquet(log_dir)
+        spark.createDataFrame([], LOG_TABLE_SCHEMA).write.partitionBy(LOG_BATCH_COLUMN).mode(
+            "append"
+        ).parquet(log_dir)
 
 
-def append_log(results: DataFrame, log_dir: str) -> None:
+def append_log(results: DataFrame, log_dir: str, run_id: int) -> None:
+    """Append the valid requests of one run (idempotent for the same ``run_id``)."""
     spark = results.sparkSession
     ensure_log(spark, log_dir)
-    log_rows(results).write.mode("append").parquet(log_dir)
+    log_rows(results).write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{LOG_BATCH_COLUMN}={run_id}")
+
+
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """All logged predictions, in the log's columns."""
+    return spark.read.schema(LOG_TABLE_SCHEMA).parquet(log_dir).select(*LOG_COLUMNS)
 
 
 def run_prediction_service(
@@ -70,10 +89,16 @@ def run_prediction_service(
     weights: DataFrame,
     results_dir: str,
     log_dir: str,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Score every request, write results, append valid ones to the log; return results."""
+    """Score every request, write results, append valid ones to the log; return results.
+
+    ``run_id`` names this run's log partition; a retry with the same id
+    replaces the partition.  By default it is the start time in milliseconds.
+    """
     spark = requests.sparkSession
+    run_id = int(time.time() * 1000) if run_id is None else int(run_id)
     score_requests(requests, encoders, countries, weights).write.mode("overwrite").parquet(results_dir)
     results = spark.read.parquet(results_dir)
-    append_log(results, log_dir)
+    append_log(results, log_dir, run_id)
     return results

@@ -17,7 +17,7 @@ Exactly once, across restarts and replays:
 
 Optionally each batch also writes partial summary aggregates, from which the
 salary summary over everything ingested so far is merged (see
-``streaming_summary``); no unbounded streaming state is kept.
+``merge_partials``); no unbounded streaming state is kept.
 """
 
 from __future__ import annotations
@@ -41,22 +41,27 @@ BATCH_COLUMN = "ingest_batch"
 MAX_RANGE_TERMS = 1000
 
 
-def _earlier_keys(spark: SparkSession, folders: list[str], batch_id: int, ranges) -> DataFrame | None:
+def _earlier_keys(spark: SparkSession, folders: list[str], batch_id: int, batch: DataFrame) -> DataFrame | None:
+    """Keys stored by batches before ``batch_id``, narrowed to the batch's offset ranges.
+
+    Returns None when nothing is stored yet, without touching the batch.
+    """
+    stored = [f for f in folders if has_data_files(spark, f)]
+    if not stored:
+        return None
+    ranges = _offset_ranges(batch)
     frames = []
-    for folder in folders:
-        if not has_data_files(spark, folder):
-            continue
+    for folder in stored:
         keys = spark.read.parquet(folder).select(*KEY, BATCH_COLUMN)
         keys = keys.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
         if ranges is not None:
             keys = keys.filter(ranges)
         frames.append(keys.select(*KEY))
-    if not frames:
-        return None
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def _offset_ranges(batch: DataFrame):
+    """Filter on each topic partition's offset range in the batch (min and max need no dedup)."""
     stats = (
         batch.groupBy("topic_partition")
         .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
@@ -128,8 +133,7 @@ class SalaryIngestBatch:
         distinct = self._with_headers(batch.select(*cols).distinct())
         extra = ["msg_ts", "msg_value", *self.header_columns]
         coerced = coerce_decoded(decode_messages(distinct, extra), extra)
-        ranges = _offset_ranges(distinct)
-        earlier = _earlier_keys(spark, [self.table_dir, self.quarantine_dir], batch_id, ranges)
+        earlier = _earlier_keys(spark, [self.table_dir, self.quarantine_dir], batch_id, batch)
         fresh = coerced if earlier is None else coerced.join(earlier, KEY, "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -82,3 +82,30 @@ def test_stream_scoring_equals_batch(spark, odd):
     batch = jobs.score_prediction_requests(spark, odd)
     cols = ["request_id", "predicted_salary", "error"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_stream_scoring_logs_each_valid_request_once(spark, odd, tmp_dir):
+    from salarium.plans.prediction_service import read_log
+    from salarium.streaming.request_scoring import read_request_stream, start_request_scoring
+
+    landing = f"{tmp_dir}/requests"
+    read_table(spark, odd, "prediction_requests").repartition(3).write.parquet(landing)
+
+    def run():
+        q = start_request_scoring(
+            read_request_stream(spark, landing),
+            read_table(spark, odd, "label_encoders"),
+            read_table(spark, odd, "country_codes"),
+            read_table(spark, odd, "model_weights"),
+            f"{tmp_dir}/results",
+            f"{tmp_dir}/log",
+            f"{tmp_dir}/checkpoint",
+        )
+        q.awaitTermination()
+
+    run()
+    run()
+    results = spark.read.parquet(f"{tmp_dir}/results")
+    valid = results.filter("error IS NULL").count()
+    assert results.count() == read_table(spark, odd, "prediction_requests").count()
+    assert read_log(spark, f"{tmp_dir}/log").count() == valid

@@ -116,3 +116,25 @@ def test_name_by_position_checks_width(spark):
     assert named.columns == PREDICTION_LOG_SCHEMA.fieldNames()
     with pytest.raises(ValueError):
         name_by_position(raw.drop("_1"), PREDICTION_LOG_SCHEMA.fieldNames())
+
+
+def test_prediction_log_append_is_idempotent_per_run(spark, odd, tmp_dir):
+    from salarium.plans.prediction_service import read_log, run_prediction_service
+
+    def run(run_id):
+        return run_prediction_service(
+            read_table(spark, odd, "prediction_requests"),
+            read_table(spark, odd, "label_encoders"),
+            read_table(spark, odd, "country_codes"),
+            read_table(spark, odd, "model_weights"),
+            f"{tmp_dir}/results_{run_id}",
+            f"{tmp_dir}/log",
+            run_id=run_id,
+        )
+
+    valid = run(1).filter("error IS NULL").count()
+    assert read_log(spark, f"{tmp_dir}/log").count() == valid
+    run(1)
+    assert read_log(spark, f"{tmp_dir}/log").count() == valid
+    run(2)
+    assert read_log(spark, f"{tmp_dir}/log").count() == 2 * valid
