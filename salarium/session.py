@@ -30,6 +30,9 @@ def build_session(app_name: str = "salarium", master: str | None = None, **conf)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Bound each Arrow batch sent to Python by bytes as well as rows:
+        # landed CSV exports travel one whole file per row.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     }
     settings.update(conf)
     for key, value in settings.items():
