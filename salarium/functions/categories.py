@@ -38,8 +38,9 @@ OTHER_REGION = "Other"
 # Remote-work bins, right-closed: (-1, 0] Onsite, (0, 50] Hybrid, (50, 100] Remote.
 REMOTE_BINS = [(-1.0, 0.0, "Onsite"), (0.0, 50.0, "Hybrid"), (50.0, 100.0, "Remote")]
 
-# Largest dimension turned into a literal map instead of a join.
-LITERAL_LOOKUP_LIMIT = 5000
+# Largest dimension turned into a literal map instead of a join.  Map lookups
+# scan the keys, so the bound stays small; bigger dimensions are joined.
+LITERAL_LOOKUP_LIMIT = 256
 
 
 def literal_map(mapping: dict) -> Column:
