@@ -284,14 +284,18 @@ def salary_by_currency(clean: DataFrame) -> DataFrame:
 # Titles need this many jobs to enter the ranking, and each level keeps this many ranks.
 TOP_TITLES_MIN_JOBS = 5
 TOP_TITLES_PER_LEVEL = 10
+# Hash buckets per level for the first ranking stage.
+TOP_TITLES_BUCKETS = 64
 
 
 def top_paid_titles(clean: DataFrame, min_jobs: int = TOP_TITLES_MIN_JOBS,
-                    top: int = TOP_TITLES_PER_LEVEL) -> DataFrame:
+                    top: int = TOP_TITLES_PER_LEVEL, buckets: int = TOP_TITLES_BUCKETS) -> DataFrame:
     """Best-paid titles per experience level: a top-k report over the title summary.
 
-    The window runs over per-title aggregates (one row per level and title),
-    never over the salary rows; ties share a rank.
+    Ranks (ties share a rank) are exact but computed in two stages so no task
+    sorts a whole level: titles are first ranked within (level, hash bucket)
+    and only those ranked within ``top`` there survive, which always includes
+    the level's true top ``top``; the survivors are then ranked per level.
     """
     from pyspark.sql import Window
 
@@ -299,8 +303,14 @@ def top_paid_titles(clean: DataFrame, min_jobs: int = TOP_TITLES_MIN_JOBS,
         clean.groupBy("experience_level", "job_title")
         .agg(F.avg("salary_in_usd").alias("average_salary"), F.count(F.lit(1)).alias("total_jobs"))
         .filter(F.col("total_jobs") >= min_jobs)
+        .withColumn("bucket", F.pmod(F.xxhash64("job_title"), F.lit(buckets)))
     )
-    w = Window.partitionBy("experience_level").orderBy(F.col("average_salary").desc())
-    return per_title.withColumn("pay_rank", F.rank().over(w)).filter(F.col("pay_rank") <= top).select(
+    by_pay = F.col("average_salary").desc()
+    local = Window.partitionBy("experience_level", "bucket").orderBy(by_pay)
+    candidates = per_title.withColumn("local_rank", F.rank().over(local)).filter(
+        F.col("local_rank") <= top
+    )
+    overall = Window.partitionBy("experience_level").orderBy(by_pay)
+    return candidates.withColumn("pay_rank", F.rank().over(overall)).filter(F.col("pay_rank") <= top).select(
         "experience_level", "job_title", "average_salary", "total_jobs", F.col("pay_rank").cast("bigint")
     )

@@ -69,3 +69,22 @@ def test_summary_survives_repartition(spark, odd):
     base = sorted(map(tuple, jobs.salary_summary(spark, odd).collect()), key=repr)
     shuffled = salary_summary(clean_salaries(read_table(spark, odd, "salary_records").repartition(7)))
     assert sorted(map(tuple, shuffled.collect()), key=repr) == base
+
+
+def test_top_titles_two_stage_equals_single_window(spark, odd):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from salarium.operators.summary import top_paid_titles
+
+    clean = jobs.clean_salaries(spark, odd)
+    per_title = (
+        clean.groupBy("experience_level", "job_title")
+        .agg(F.avg("salary_in_usd").alias("average_salary"), F.count(F.lit(1)).alias("total_jobs"))
+        .filter("total_jobs >= 2")
+    )
+    w = Window.partitionBy("experience_level").orderBy(F.col("average_salary").desc())
+    direct = per_title.withColumn("pay_rank", F.rank().over(w)).filter("pay_rank <= 3")
+    staged = top_paid_titles(clean, min_jobs=2, top=3, buckets=4)
+    cols = ["experience_level", "job_title", "pay_rank"]
+    assert sorted(map(tuple, staged.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
