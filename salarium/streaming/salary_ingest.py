@@ -27,15 +27,25 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salarium.operators.cleaning import salary_is_complete
 from salarium.operators.coercion import KEY, coerce_decoded, decode_messages
-from salarium.plans.storage import has_data_files
+from salarium.plans.storage import path_exists
 from salarium.schemas import SALARY_FIELDS
 from salarium.sources.topic import HEADERS_COLUMN, MESSAGE_SCHEMA
 
 BATCH_COLUMN = "ingest_batch"
+# Key columns of the salary and quarantine tables, read with a fixed schema so
+# no file listing is needed to infer one.
+KEY_SCHEMA = T.StructType(
+    [
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField(BATCH_COLUMN, T.LongType()),
+    ]
+)
 # Above this many topic partitions in one batch, the earlier-key lookup is
 # narrowed by a single global offset bound instead of one range per partition.
 MAX_RANGE_TERMS = 1000
@@ -46,13 +56,13 @@ def _earlier_keys(spark: SparkSession, folders: list[str], batch_id: int, batch:
 
     Returns None when nothing is stored yet, without touching the batch.
     """
-    stored = [f for f in folders if has_data_files(spark, f)]
+    stored = [f for f in folders if path_exists(spark, f)]
     if not stored:
         return None
     ranges = _offset_ranges(batch)
     frames = []
     for folder in stored:
-        keys = spark.read.parquet(folder).select(*KEY, BATCH_COLUMN)
+        keys = spark.read.schema(KEY_SCHEMA).parquet(folder)
         keys = keys.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
         if ranges is not None:
             keys = keys.filter(ranges)
