@@ -38,6 +38,7 @@ from salarium.sources.tables import (
     SALARY_MESSAGES,
     SALARY_RECORDS,
     read_table,
+    stream_location,
 )
 from salarium.streaming import request_scoring, salary_ingest
 
@@ -404,7 +405,8 @@ def _ingest_stream(spark: SparkSession, stream: DataFrame, out: str, partials: b
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic.read_message_stream(spark, data_dir, file_pattern=f"{SALARY_MESSAGES}.parquet")
+    folder, pattern = stream_location(spark, data_dir, SALARY_MESSAGES)
+    return topic.read_message_stream(spark, folder, file_pattern=pattern)
 
 
 def ingest_salary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,9 +455,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests read as a stream; each valid one is logged exactly once."""
     out = run_dir(spark, "stream_score_prediction_requests")
-    stream = request_scoring.read_request_stream(
-        spark, data_dir, file_pattern=f"{PREDICTION_REQUESTS}.parquet"
-    )
+    folder, pattern = stream_location(spark, data_dir, PREDICTION_REQUESTS)
+    stream = request_scoring.read_request_stream(spark, folder, file_pattern=pattern)
     query = request_scoring.start_request_scoring(
         stream,
         read_table(spark, data_dir, LABEL_ENCODERS),

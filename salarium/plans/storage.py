@@ -17,14 +17,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one Parquet part file (searching subfolders)."""
+def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return False
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            return True
-    return False
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -28,6 +28,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file pattern) to read table ``name`` as a file stream.
+
+    A table stored as a directory of part files streams from that directory;
+    a table stored as one file streams from the data folder, filtered to that
+    file's name.
+    """
+    from salarium.plans.storage import is_directory
+
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return path, None
+    return data_dir.rstrip("/"), f"{name}.parquet"
+
+
 def name_by_position(df: DataFrame, names: list[str]) -> DataFrame:
     """Rename columns by position, as rows fetched without names need.
 

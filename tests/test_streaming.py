@@ -109,3 +109,15 @@ def test_stream_scoring_logs_each_valid_request_once(spark, odd, tmp_dir):
     valid = results.filter("error IS NULL").count()
     assert results.count() == read_table(spark, odd, "prediction_requests").count()
     assert read_log(spark, f"{tmp_dir}/log").count() == valid
+
+
+def test_table_as_directory_streams_all_parts(spark, odd, tmp_dir):
+    from salarium.sources.tables import stream_location
+
+    data_dir = f"{tmp_dir}/data"
+    read_table(spark, odd, "salary_messages").repartition(3).write.parquet(f"{data_dir}/salary_messages.parquet")
+    assert stream_location(spark, data_dir, "salary_messages") == (f"{data_dir}/salary_messages.parquet", None)
+    assert stream_location(spark, odd, "salary_messages") == (odd.rstrip("/"), "salary_messages.parquet")
+    streamed = jobs.ingest_salary_stream(spark, data_dir)
+    batch = accepted_rows(coerce_distinct(read_table(spark, odd, "salary_messages")))
+    assert _rows(streamed, KEYED) == _rows(batch, KEYED)
