@@ -1,6 +1,6 @@
 """Parsing number text with explicit grammars.
 
-Casting text straight to a number is too lenient for the ingest contracts
+Casting text straight to a number is too lenient for the ingest rules
 (``'50d'`` casts to 50.0) and ANSI mode throws on bad input, so each parser
 checks the text against a grammar first and then uses ``try_cast``.  All of
 this stays in JVM expressions.

@@ -1,7 +1,7 @@
-"""Comparing a Spark result with reference rows as multisets.
+"""Comparing a Spark result with expected rows as multisets.
 
 Doubles compare with a relative tolerance; NaN equals NaN; column order of
-the reference follows the Spark result's column names.
+the expected rows follow the Spark result's column names.
 """
 
 from __future__ import annotations
@@ -52,6 +52,6 @@ def assert_same_rows(spark_rows, spark_cols, ref_rows, ref_cols, label=""):
     right = sorted(
         (tuple(_norm(r[i]) for i in idx) for r in ref_rows), key=lambda r: repr(_key(r))
     )
-    assert len(left) == len(right), f"{label}: {len(left)} rows vs {len(right)} reference rows"
+    assert len(left) == len(right), f"{label}: {len(left)} rows vs {len(right)} expected rows"
     for a, b in zip(left, right):
         assert all(_close(x, y) for x, y in zip(a, b)), f"{label}: row {a} != {b}"
