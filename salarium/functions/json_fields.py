@@ -60,28 +60,6 @@ def _compact(value) -> str:
     return "[" + ",".join(_compact(v) for v in value) + "]"
 
 
-def _kind(value) -> str:
-    if isinstance(value, _Number):
-        return "number"
-    if isinstance(value, str):
-        return "string"
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, dict):
-        return "object"
-    return "array"
-
-
-def _text(value):
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return str(value)
-    return _compact(value)
-
-
 def _clean_surrogates(text):
     # "\ud800" is valid JSON syntax but cannot be stored as UTF-8 text.
     if text is None:
@@ -90,38 +68,49 @@ def _clean_surrogates(text):
         text.encode("utf-8")
         return text
     except UnicodeEncodeError:
-        return text.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def decode_object(raw, fields):
     """Decode one payload; returns (status, texts, kinds) for ``fields``.
 
-    ``kinds`` holds the JSON type of each field, or None when the key is
-    absent.  Non-object or invalid payloads give None texts and kinds.
+    ``kinds`` holds the JSON type of each field ('string', 'number',
+    'boolean', 'null', 'object', 'array'), or None when the key is absent.
+    Non-object or invalid payloads give None texts and kinds.
     """
-    empty = [None] * len(fields)
+    n = len(fields)
     if raw is None:
-        return STATUS_INVALID_JSON, empty, empty
+        return STATUS_INVALID_JSON, [None] * n, [None] * n
     if isinstance(raw, (bytes, bytearray, memoryview)):
         try:
             raw = bytes(raw).decode("utf-8")
         except UnicodeDecodeError:
-            return STATUS_INVALID_JSON, empty, empty
+            return STATUS_INVALID_JSON, [None] * n, [None] * n
     try:
         doc = _decoder().decode(raw)
     except (ValueError, RecursionError):
-        return STATUS_INVALID_JSON, empty, empty
-    if not isinstance(doc, dict):
-        return STATUS_NOT_OBJECT, empty, empty
-    texts, kinds = [], []
-    for name in fields:
-        if name in doc:
-            value = doc[name]
-            texts.append(_clean_surrogates(_text(value)))
-            kinds.append(_kind(value))
+        return STATUS_INVALID_JSON, [None] * n, [None] * n
+    if type(doc) is not dict:
+        return STATUS_NOT_OBJECT, [None] * n, [None] * n
+    texts = [None] * n
+    kinds = [None] * n
+    for i, name in enumerate(fields):
+        if name not in doc:
+            continue
+        value = doc[name]
+        kind = type(value)
+        if kind is str:
+            texts[i], kinds[i] = value, "string"
+        elif kind is _Number:
+            texts[i], kinds[i] = str(value), "number"
+        elif value is None:
+            kinds[i] = "null"
+        elif kind is bool:
+            texts[i], kinds[i] = ("true" if value else "false"), "boolean"
         else:
-            texts.append(None)
-            kinds.append(None)
+            texts[i], kinds[i] = _compact(value), ("object" if kind is dict else "array")
+    if "\\u" in raw:
+        texts = [_clean_surrogates(t) for t in texts]
     return STATUS_OK, texts, kinds
 
 
