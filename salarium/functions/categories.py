@@ -182,11 +182,10 @@ def label_encode(df: DataFrame, encoders: DataFrame, columns=None) -> DataFrame:
                     F.try_element_at(literal_map(per_column[c]), F.col(c)), F.lit(-1)
                 ).cast("int")
         return df.withColumns(exprs) if exprs else df
-    present = {r[0] for r in encoders.select("column_name").distinct().collect()}
     for c in columns:
-        if c not in present:
-            continue
         dim = encoders.filter(F.col("column_name") == c)
+        if dim.isEmpty():
+            continue
         df = lookup(df, F.col(c), dim, "value", "code", f"__code_{c}", limit=-1)
         df = df.withColumn(c, F.coalesce(F.col(f"__code_{c}"), F.lit(-1)).cast("int")).drop(
             f"__code_{c}"

@@ -28,7 +28,11 @@ def load_weights(weights: DataFrame, feature_columns: list[str]) -> tuple[float,
     collected model is bounded by the width of the feature table.
     """
     wanted = [INTERCEPT] + list(feature_columns)
-    rows = weights.filter(F.col("feature").isin(wanted)).select("feature", "weight").collect()
+    # Features are unique, so at most len(wanted) rows match; the limit makes that bound hard.
+    rows = (
+        weights.filter(F.col("feature").isin(wanted)).select("feature", "weight")
+        .limit(len(wanted)).collect()
+    )
     intercept = 0.0
     coef = {}
     for feature, weight in rows:

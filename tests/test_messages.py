@@ -26,6 +26,8 @@ def _enc(d):
 
 
 def test_decode_and_coerce_cases(spark):
+    # Payloads made up for the test, several deliberately broken (cut short,
+    # invalid UTF-8, single-quoted) to exercise the reject reasons.
     payloads = [
         _enc(GOOD),
         _enc({}),

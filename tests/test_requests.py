@@ -20,6 +20,7 @@ def _requests(spark, bodies):
     return df.withColumn("received_at", F.current_timestamp())
 
 
+# A request made up for the test; cases below vary one field at a time.
 FULL = {
     "work_year": 2023, "experience_level": "SE", "employment_type": "Full-time", "job_title": "Data Scientist",
     "employee_residence": "US", "remote_ratio": 100, "company_location": "US", "company_size": "M",
@@ -37,6 +38,7 @@ def _body(**changes):
 
 
 def test_parse_texts_and_missing(spark):
+    # Request bodies made up for the test, some deliberately malformed.
     bodies = [
         '  {"work_year": 2023.50, "job_title": {"a": [1, 2.0]}, "remote_ratio": true, "company_size": null} ',
         '{"a": 1} trailing',

@@ -52,6 +52,7 @@ def test_truncated_mean_and_empty_title(spark, tmp_dir):
     cols = "record_id bigint, work_year int, experience_level string, employment_type string, job_title string, " \
            "salary double, salary_currency string, salary_in_usd double, employee_residence string, " \
            "remote_ratio int, company_location string, company_size string"
+    # Salary rows made up for the test: fractional, NaN, infinite and missing values.
     rows = [
         (1, 2024, "SE", "FT", "T", 1.0, "USD", 100.9, "US", 0, "US", "M"),
         (2, 2024, "SE", "FT", "T", 1.0, "USD", 201.9, "US", 100, "US", "S"),
