@@ -78,24 +78,37 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*[c for c in MESSAGE_SCHEMA.fieldNames()]).distinct()
 
 
+NEXT_OFFSET_MARKER = "_next_offset"
+
+
+def _next_offset(spark: SparkSession, topic_dir: str) -> int:
+    """First free offset of a file-backed topic, from its marker (0 for a new topic)."""
+    from salarium.plans.storage import path_exists
+
+    marker = f"{topic_dir.rstrip('/')}/{NEXT_OFFSET_MARKER}"
+    if path_exists(spark, marker):
+        return int(spark.read.text(marker).agg(F.max(F.col("value").cast("bigint"))).first()[0])
+    if path_exists(spark, topic_dir):
+        # A topic written without a marker: find its highest offset once.
+        top = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_dir).agg(F.max("msg_offset")).first()[0]
+        return 0 if top is None else top + 1
+    return 0
+
+
 def publish_to_folder(messages: DataFrame, topic_dir: str, partitions: int = 6) -> None:
     """Append messages to a file-backed topic, as an unkeyed producer would.
 
     ``messages`` carries ``msg_value`` and optionally ``msg_headers``.  Messages
     are spread over ``partitions`` topic partitions; offsets are unique within
     the topic and above every offset already in it, so later appends never
-    collide.  The write commits as one job, so all messages are flushed when
-    this returns.
+    collide.  Each append writes its own segment folder and then moves the
+    topic's next-offset marker past it, so finding the first free offset
+    reads the marker, not the topic.  The write commits as one job, so all
+    messages are flushed when this returns.
     """
     spark = messages.sparkSession
-    base = 0
-    try:
-        existing = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_dir)
-        top = existing.agg(F.max("msg_offset")).first()[0]
-        base = 0 if top is None else top + 1
-    except Exception as exc:  # an absent topic folder starts at offset 0
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    topic_dir = topic_dir.rstrip("/")
+    base = _next_offset(spark, topic_dir)
     headers = [F.col(HEADERS_COLUMN)] if HEADERS_COLUMN in messages.columns else []
     out = messages.select(
         F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("topic_partition"),
@@ -105,7 +118,13 @@ def publish_to_folder(messages: DataFrame, topic_dir: str, partitions: int = 6)
         F.col("msg_value").cast("binary").alias("msg_value"),
         *headers,
     )
-    out.write.mode("append").parquet(topic_dir)
+    segment = f"{topic_dir}/segment={base}"
+    out.write.mode("overwrite").parquet(segment)
+    top = spark.read.parquet(segment).agg(F.max("msg_offset")).first()[0]
+    following = base if top is None else top + 1
+    spark.createDataFrame([(str(following),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{topic_dir}/{NEXT_OFFSET_MARKER}"
+    )
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:

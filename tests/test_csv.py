@@ -90,3 +90,16 @@ def test_landed_folder_reads_each_file_whole(spark, tmp_dir):
         by_file.setdefault(r.file_name, []).append(r)
     assert sorted(by_file) == ["export_a.csv", "export_b.csv"]
     assert len(by_file["export_a.csv"]) == 5 and by_file["export_b.csv"][0].job_title == "Solo"
+
+
+def test_publish_appends_with_fresh_offsets(spark, tmp_dir):
+    from salarium.schemas import MESSAGE_SCHEMA
+    from salarium.sources.topic import publish_to_folder
+
+    msgs = spark.createDataFrame([(f'{{"n": "{i}"}}',) for i in range(50)], "msg_value string").repartition(4)
+    publish_to_folder(msgs, f"{tmp_dir}/topic")
+    publish_to_folder(msgs, f"{tmp_dir}/topic")
+    topic = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{tmp_dir}/topic")
+    assert topic.count() == 100
+    assert topic.select("topic_partition", "msg_offset").distinct().count() == 100
+    assert topic.filter("msg_key IS NOT NULL").count() == 0
