@@ -86,6 +86,11 @@ def salary_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.salary_by_currency(_clean(spark, data_dir))
 
 
+def salary_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of the mean USD salary per experience level."""
+    return summary.salary_trend_by_year(_clean(spark, data_dir))
+
+
 def top_paid_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-paid titles (with at least five jobs) per experience level."""
     return summary.top_paid_titles(_clean(spark, data_dir))

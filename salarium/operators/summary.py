@@ -127,6 +127,19 @@ WHERE pay_rank <= 10
 """
 
 
+SALARY_TREND_BY_YEAR_SQL = """
+SELECT experience_level, work_year, average_salary, total_jobs,
+       previous_average_salary,
+       CASE WHEN previous_average_salary <> 0
+            THEN (average_salary - previous_average_salary) / previous_average_salary END AS change
+FROM (SELECT experience_level, work_year, avg(salary_in_usd) AS average_salary, count(*) AS total_jobs,
+             lag(avg(salary_in_usd)) OVER (PARTITION BY experience_level ORDER BY work_year)
+               AS previous_average_salary
+      FROM clean_salaries
+      GROUP BY experience_level, work_year)
+"""
+
+
 def salary_summary(clean: DataFrame, order_col: str | None = "record_id") -> DataFrame:
     """Mean truncated USD salary, mean remote ratio, row count and a company size.
 
@@ -314,3 +327,27 @@ def top_paid_titles(clean: DataFrame, min_jobs: int = TOP_TITLES_MIN_JOBS,
     return candidates.withColumn("pay_rank", F.rank().over(overall)).filter(F.col("pay_rank") <= top).select(
         "experience_level", "job_title", "average_salary", "total_jobs", F.col("pay_rank").cast("bigint")
     )
+
+
+def salary_trend_by_year(clean: DataFrame) -> DataFrame:
+    """Mean USD salary per level and work year, with the level's previous year and the change.
+
+    ``previous_average_salary`` is the mean of the level's closest earlier
+    work year present; ``change`` is the relative change from it (NULL for a
+    level's first year or a zero previous mean).  The window runs over the
+    per-year aggregates, one row per level and year.
+    """
+    from pyspark.sql import Window
+
+    per_year = clean.groupBy("experience_level", "work_year").agg(
+        F.avg("salary_in_usd").alias("average_salary"), F.count(F.lit(1)).alias("total_jobs")
+    )
+    w = Window.partitionBy("experience_level").orderBy("work_year")
+    prev = F.lag("average_salary").over(w)
+    return per_year.withColumn("previous_average_salary", prev).withColumn(
+        "change",
+        F.when(
+            F.col("previous_average_salary") != 0,
+            (F.col("average_salary") - F.col("previous_average_salary")) / F.col("previous_average_salary"),
+        ),
+    )

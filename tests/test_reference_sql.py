@@ -19,6 +19,7 @@ from salarium.operators.summary import (
     SALARY_BY_RESIDENCE_COUNTRY_SQL,
     SALARY_BY_YEAR_AND_LEVEL_SQL,
     SALARY_SUMMARY_SQL,
+    SALARY_TREND_BY_YEAR_SQL,
     TOP_PAID_TITLES_SQL,
 )
 from salarium.plans.warehouse import WAREHOUSE_PREDICTIONS_SQL, WAREHOUSE_SALARIES_SQL
@@ -43,6 +44,7 @@ CASES = [
     (jobs.load_warehouse_predictions, with_clean_views(WAREHOUSE_PREDICTIONS_SQL)),
     (jobs.salary_by_currency, with_clean_views(SALARY_BY_CURRENCY_SQL)),
     (jobs.top_paid_titles, with_clean_views(TOP_PAID_TITLES_SQL)),
+    (jobs.salary_trend_by_year, with_clean_views(SALARY_TREND_BY_YEAR_SQL)),
 ]
 
 
