@@ -18,37 +18,39 @@ def _all_not_null(columns) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def salary_is_complete() -> Column:
-    """A salary row the clean step keeps.
+# The clean step's row condition: no NULL in the eleven salary columns, no
+# NaN in salary or salary_in_usd, and salary_in_usd truncated toward zero
+# fits BIGINT (infinities do not).
+SALARY_COMPLETE_EXPR = " AND ".join(
+    [f"{c} IS NOT NULL" for c in SALARY_FIELDS]
+    + ["NOT isnan(salary)", "NOT isnan(salary_in_usd)", "try_cast(salary_in_usd AS BIGINT) IS NOT NULL"]
+)
+
+# Snapshot column types of the clean step; text columns pass through.
+CLEAN_SALARY_EXPRS = [
+    "CAST(work_year AS BIGINT) AS work_year",
+    "experience_level",
+    "employment_type",
+    "job_title",
+    "CAST(salary AS DOUBLE) AS salary",
+    "salary_currency",
+    "try_cast(salary_in_usd AS BIGINT) AS salary_in_usd",
+    "employee_residence",
+    "CAST(remote_ratio AS DOUBLE) AS remote_ratio",
+    "company_location",
+    "company_size",
+]
 
-    No NULL in the eleven salary columns, no NaN in salary or salary_in_usd,
-    and salary_in_usd truncated toward zero fits BIGINT (infinities do not).
-    """
-    return (
-        _all_not_null(SALARY_FIELDS)
-        & ~F.isnan("salary")
-        & ~F.isnan("salary_in_usd")
-        & F.col("salary_in_usd").try_cast("bigint").isNotNull()
-    )
+
+def salary_is_complete() -> Column:
+    """A salary row the clean step keeps (see ``SALARY_COMPLETE_EXPR``)."""
+    return F.expr(SALARY_COMPLETE_EXPR)
 
 
 def clean_salaries(salaries: DataFrame) -> DataFrame:
     """Complete salary rows in all-data snapshot types; text untouched, repeats kept."""
-    id_col = [F.col("record_id").cast("bigint").alias("record_id")] if "record_id" in salaries.columns else []
-    return salaries.filter(salary_is_complete()).select(
-        *id_col,
-        F.col("work_year").cast("bigint").alias("work_year"),
-        "experience_level",
-        "employment_type",
-        "job_title",
-        F.col("salary").cast("double").alias("salary"),
-        "salary_currency",
-        F.col("salary_in_usd").try_cast("bigint").alias("salary_in_usd"),
-        "employee_residence",
-        F.col("remote_ratio").cast("double").alias("remote_ratio"),
-        "company_location",
-        "company_size",
-    )
+    id_col = ["CAST(record_id AS BIGINT) AS record_id"] if "record_id" in salaries.columns else []
+    return salaries.filter(salary_is_complete()).selectExpr(*id_col, *CLEAN_SALARY_EXPRS)
 
 
 def clean_predictions(log: DataFrame) -> DataFrame:

@@ -186,3 +186,19 @@ MESSAGE_SCHEMA = _struct(
 REQUEST_SCHEMA = _struct(
     [("request_id", _L), ("received_at", T.TimestampType()), ("body", _S)]
 )
+
+
+# Source tables as stored, by table name.
+SOURCE_SCHEMAS = {
+    "salary_records": T.StructType(
+        [T.StructField("record_id", _L)]
+        + [T.StructField(name, SALARY_TABLE_TYPES[name]) for name in SALARY_FIELDS]
+    ),
+    "salary_messages": MESSAGE_SCHEMA,
+    "salary_files": _struct([("file_name", _S), ("content", _S)]),
+    "prediction_requests": REQUEST_SCHEMA,
+    "prediction_log": PREDICTION_LOG_SCHEMA,
+    "label_encoders": _struct([("column_name", _S), ("value", _S), ("code", _I)]),
+    "model_weights": _struct([("feature", _S), ("weight", _D)]),
+    "country_codes": _struct([("alpha2", _S), ("alpha3", _S), ("country_name", _S)]),
+}

@@ -33,6 +33,9 @@ def build_session(app_name: str = "salarium", master: str | None = None, **conf)
         # Bound each Arrow batch sent to Python by bytes as well as rows:
         # landed CSV exports travel one whole file per row.
         "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+        # PySpark otherwise records a Python call site for every Column
+        # operation, a few milliseconds each while plans are built.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     settings.update(conf)
     for key, value in settings.items():

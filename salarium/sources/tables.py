@@ -24,8 +24,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read table ``name`` from ``data_dir``, with its declared schema when it has one."""
+    from salarium.schemas import SOURCE_SCHEMAS
+
+    reader = spark.read
+    if name in SOURCE_SCHEMAS:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
