@@ -68,10 +68,11 @@ def run_daily_etl(salaries: DataFrame, log: DataFrame, out_dir: str) -> DataFram
     """Write the three snapshots under ``out_dir``; return the summary read back."""
     spark: SparkSession = salaries.sparkSession
     paths = snapshot_paths(out_dir)
-    if salaries.isEmpty():
-        raise EmptyInputError("salary table is empty")
     clean = clean_salaries(salaries)
+    # One probe in the usual case: complete rows imply a non-empty table.
     if clean.isEmpty():
+        if salaries.isEmpty():
+            raise EmptyInputError("salary table is empty")
         raise EmptyInputError("salary table has no complete row")
     clean.write.mode("overwrite").parquet(paths[ALL_DATA])
     written = spark.read.parquet(paths[ALL_DATA])
