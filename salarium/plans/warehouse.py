@@ -75,29 +75,47 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
 
 
-def replace_table(df: DataFrame, table_dir: str) -> None:
-    """Replace a warehouse table's contents with ``df``."""
-    df.write.mode("overwrite").parquet(table_dir)
+def replace_table(df: DataFrame, table_dir: str, table_name: str | None = None) -> None:
+    """Replace a warehouse table's contents with ``df``.
 
-
-def load_table(spark: SparkSession, snapshot_dir: str, target: T.StructType, table_dir: str) -> DataFrame:
+    With ``table_name`` the folder is also registered in the session catalog
+    as an external Parquet table of that name, so it can be queried by name.
+    """
+    writer = df.write.mode("overwrite")
+    if table_name:
+        writer.format("parquet").option("path", table_dir).saveAsTable(table_name)
+    else:
+        writer.parquet(table_dir)
+
+
+def load_table(
+    spark: SparkSession,
+    snapshot_dir: str,
+    target: T.StructType,
+    table_dir: str,
+    table_name: str | None = None,
+) -> DataFrame:
     """Full refresh of one warehouse table from one snapshot; returns the table read back."""
-    replace_table(conform_by_name(read_snapshot(spark, snapshot_dir), target), table_dir)
+    replace_table(conform_by_name(read_snapshot(spark, snapshot_dir), target), table_dir, table_name)
     return spark.read.schema(target).parquet(table_dir)
 
 
 def load_warehouse(
-    spark: SparkSession, snapshots: dict, warehouse_dir: str, sources: dict
+    spark: SparkSession, snapshots: dict, warehouse_dir: str, sources: dict, register: bool = False
 ) -> DataFrame:
     """Refresh all three targets; one count row per target.
 
     ``snapshots`` maps snapshot name to folder, ``sources`` maps target name to
     the DataFrame its snapshot was built from.  Counts are aggregates over
-    the source, the snapshot and the loaded table.
+    the source, the snapshot and the loaded table.  With ``register`` the
+    targets are also catalog tables under their names.
     """
     parts = []
     for table, (snapshot, schema) in TARGETS.items():
-        loaded = load_table(spark, snapshots[snapshot], schema, f"{warehouse_dir.rstrip('/')}/{table}")
+        loaded = load_table(
+            spark, snapshots[snapshot], schema, f"{warehouse_dir.rstrip('/')}/{table}",
+            table if register else None,
+        )
         for kind, df in (
             ("source_rows", sources[table]),
             ("snapshot_rows", read_snapshot(spark, snapshots[snapshot])),

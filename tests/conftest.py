@@ -15,7 +15,11 @@ def spark():
     session = build_session(
         "salarium-tests",
         master="local[*]",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="salarium-warehouse-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(CHECKPOINT_DIR_KEY, None):

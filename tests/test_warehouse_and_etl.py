@@ -139,3 +139,21 @@ def test_prediction_log_append_is_idempotent_per_run(spark, odd, tmp_dir):
     assert read_log(spark, f"{tmp_dir}/log").count() == valid
     run(2)
     assert read_log(spark, f"{tmp_dir}/log").count() == 2 * valid
+
+
+def test_registered_warehouse_tables(spark, odd, tmp_dir):
+    from salarium.operators.cleaning import clean_salaries
+    from salarium.plans.warehouse import load_warehouse
+
+    salaries = read_table(spark, odd, "salary_records")
+    log = read_table(spark, odd, "prediction_log")
+    run_daily_etl(salaries, log, f"{tmp_dir}/snap")
+    sources = {
+        "salary_data_snowflake": salaries,
+        "transformed_salary_data": clean_salaries(salaries),
+        "prediction_data": log,
+    }
+    counts = {r.table_name: r.loaded_rows for r in load_warehouse(
+        spark, snapshot_paths(f"{tmp_dir}/snap"), f"{tmp_dir}/wh", sources, register=True).collect()}
+    for name, n in counts.items():
+        assert spark.table(name).count() == n
