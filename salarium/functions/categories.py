@@ -43,11 +43,22 @@ REMOTE_BINS = [(-1.0, 0.0, "Onsite"), (0.0, 50.0, "Hybrid"), (50.0, 100.0, "Remo
 LITERAL_LOOKUP_LIMIT = 256
 
 
+def sql_literal(value) -> str:
+    """A Spark SQL literal for a string, integer or float value."""
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, int):
+        return f"{value}L" if not -(2**31) <= value < 2**31 else str(value)
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def literal_map(mapping: dict) -> Column:
-    pairs = []
-    for key, value in mapping.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.create_map(*pairs)
+    """A map literal, written as one SQL expression (one call however many entries)."""
+    entries = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in mapping.items())
+    return F.expr(f"map({entries})")
 
 
 def _replace(col: Column, mapping: dict) -> Column:

@@ -97,3 +97,15 @@ def test_label_encode_large_dimension_uses_join(spark, monkeypatch):
     df = spark.createDataFrame([("M",), ("XL",), (None,), ("M",)], "company_size string")
     out = [r[0] for r in label_encode(df, enc, ["company_size"]).collect()]
     assert sorted(out) == [-1, -1, 1, 1]
+
+
+def test_literal_map_keeps_awkward_text(spark):
+    from salarium.functions.categories import literal_map
+
+    # Keys made up for the test: quotes, backslashes, line breaks and non-Latin text.
+    mapping = {"it's": "a\\b", 'say "x"': "line\nbreak", "naïve": "日本", "": "empty", "\\'": "'"}
+    df = spark.createDataFrame([(k,) for k in mapping] + [("missing",)], "k string")
+    got = {r.k: r.v for r in df.select("k", F.try_element_at(literal_map(mapping), F.col("k")).alias("v")).collect()}
+    assert got == dict(mapping, missing=None)
+    codes = spark.range(1).select(F.try_element_at(literal_map({"a": 3, "b": -1}), F.lit("a")).alias("c")).first()
+    assert codes.c == 3
