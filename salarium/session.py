@@ -43,28 +43,38 @@ def build_session(app_name: str = "salarium", master: str | None = None, **conf)
     return builder.getOrCreate()
 
 
+_local_roots: dict[str, str] = {}
+
+
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's ``spark.checkpoint.dir``, or None when it is unset."""
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
+        CHECKPOINT_DIR_KEY, None
+    )
+    return value.rstrip("/") if value else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir``.  When it is unset and Spark runs in local
-    mode, a new temporary folder is created and set, as tests do; on a
-    cluster an unset value is an error, since a machine-local folder would
-    not be visible to other executors.
+    mode, one temporary folder is created per application and used as the
+    RDD checkpoint folder too; on a cluster an unset value is an error, since
+    a machine-local folder would not be visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None
-    )
+    root = configured_checkpoint_dir(spark)
     if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+        return root
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="salarium-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = sc.applicationId
+    if app not in _local_roots:
+        _local_roots[app] = tempfile.mkdtemp(prefix="salarium-")
+        sc.setCheckpointDir(os.path.join(_local_roots[app], "rdd"))
+    return _local_roots[app]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -7,25 +7,25 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from salarium.session import CHECKPOINT_DIR_KEY, build_session
+from salarium.session import CHECKPOINT_DIR_KEY, build_session, configured_checkpoint_dir
+
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="salarium-warehouse-"),
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "salarium-tests",
-        master="local[*]",
-        **{
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="salarium-warehouse-"),
-        },
-    )
+    session = build_session("salarium-tests", master="local[*]", **SETTINGS)
+    if not configured_checkpoint_dir(session):
+        # No shared checkpoint folder configured: give the tests their own.
+        session.stop()
+        own = {CHECKPOINT_DIR_KEY: tempfile.mkdtemp(prefix="salarium-tests-")}
+        session = build_session("salarium-tests", master="local[*]", **SETTINGS, **own)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_DIR_KEY, None):
-        root = tempfile.mkdtemp(prefix="salarium-tests-")
-        session.conf.set(CHECKPOINT_DIR_KEY, root)
-        session.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     yield session
     session.stop()
 
