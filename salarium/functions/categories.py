@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salarium.functions.numbers import parse_decimal_double
+from salarium.functions.numbers import parse_decimal_double, sql_string
 
 # Experience level abbreviations and the category names the model uses.
 EXPERIENCE_LABELS = {"EN": "Entry", "MI": "Mid", "SE": "Senior", "EX": "Executive"}
@@ -51,8 +51,7 @@ def sql_literal(value) -> str:
         return f"{value}L" if not -(2**31) <= value < 2**31 else str(value)
     if isinstance(value, float):
         return f"CAST('{value!r}' AS DOUBLE)"
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
+    return sql_string(str(value))
 
 
 def literal_map(mapping: dict) -> Column:

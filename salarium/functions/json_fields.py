@@ -150,8 +150,13 @@ def json_object_fields(payload: Column, fields: list[str]) -> Column:
     return _decode.asNondeterministic()(payload)
 
 
-def missing_fields(kinds: Column, fields: list[str]) -> Column:
-    """Array of the field names whose kind is NULL (absent), in list order."""
-    names = F.array(*[F.lit(f) for f in fields])
-    flags = F.zip_with(names, kinds, lambda n, k: F.when(k.isNull(), n))
-    return F.filter(flags, lambda n: n.isNotNull())
+def missing_fields(kinds: str, fields: list[str]) -> Column:
+    """Array of the field names whose kind is NULL (absent), in list order.
+
+    ``kinds`` names the kinds column (SQL), e.g. ``j.kinds``.
+    """
+    names = ", ".join(f"'{f}'" for f in fields)
+    return F.expr(
+        f"filter(zip_with(array({names}), {kinds}, (n, k) -> CASE WHEN k IS NULL THEN n END), "
+        f"n -> n IS NOT NULL)"
+    )

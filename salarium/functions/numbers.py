@@ -3,7 +3,8 @@
 Casting text straight to a number is too lenient for the ingest rules
 (``'50d'`` casts to 50.0) and ANSI mode throws on bad input, so each parser
 checks the text against a grammar first and then uses ``try_cast``.  All of
-this stays in JVM expressions.
+this stays in JVM expressions.  The grammars also come as SQL text over a
+named column, so a whole projection can be built in one call.
 """
 
 from __future__ import annotations
@@ -69,3 +70,32 @@ def to_stored_int(text: Column, kind: Column) -> Column:
         number.between(F.lit(INT_MIN), F.lit(INT_MAX)), number.cast("int")
     )
     return F.when(kind == "number", from_number).when(kind == "string", parse_int(text))
+
+
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def int_sql(col: str) -> str:
+    """SQL form of ``parse_int`` over column ``col``."""
+    return f"CASE WHEN trim({col}) RLIKE {sql_string(INTEGER_PATTERN)} THEN try_cast(trim({col}) AS INT) END"
+
+
+def double_sql(col: str) -> str:
+    """SQL form of ``parse_double`` over column ``col``."""
+    return (
+        f"CASE WHEN trim({col}) RLIKE {sql_string(DECIMAL_PATTERN)} "
+        f"OR trim({col}) RLIKE {sql_string(SPECIAL_DOUBLE_PATTERN)} "
+        f"THEN try_cast(trim({col}) AS DOUBLE) END"
+    )
+
+
+def stored_int_sql(col: str, kind: str) -> str:
+    """SQL form of ``to_stored_int``; ``kind`` is SQL for the value's JSON type."""
+    number = f"round(try_cast({col} AS DOUBLE), 0)"
+    return (
+        f"CASE WHEN {kind} = 'number' THEN "
+        f"CASE WHEN {number} BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST({number} AS INT) END "
+        f"WHEN {kind} = 'string' THEN {int_sql(col)} END"
+    )

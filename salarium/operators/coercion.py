@@ -9,11 +9,11 @@ micro-batch of a stream alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salarium.functions.json_fields import STATUS_OK, json_object_fields
-from salarium.functions.numbers import parse_double, parse_int
+from salarium.functions.numbers import double_sql, int_sql
 from salarium.schemas import SALARY_FIELDS, SALARY_TABLE_TYPES
 from salarium.sources.topic import distinct_messages
 
@@ -29,14 +29,13 @@ def decode_messages(messages: DataFrame, extra: list[str] | None = None) -> Data
     )
 
 
-def _typed(name: str) -> Column:
-    dtype = SALARY_TABLE_TYPES[name]
-    text = F.col(name)
-    if dtype.typeName() == "integer":
-        return parse_int(text)
-    if dtype.typeName() == "double":
-        return parse_double(text)
-    return text
+def _typed_sql(name: str) -> str:
+    kind = SALARY_TABLE_TYPES[name].typeName()
+    if kind == "integer":
+        return int_sql(name)
+    if kind == "double":
+        return double_sql(name)
+    return name
 
 
 def coerce_decoded(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -44,28 +43,26 @@ def coerce_decoded(decoded: DataFrame, extra: list[str] | None = None) -> DataFr
 
     A typed value that is NULL while its text is not marks a bad value; the
     first such column in table order names the reason.  Typed columns are
-    NULL in rejected rows.
+    NULL in rejected rows.  Written as SQL expressions, so the projection is
+    built in a couple of calls however many columns it has.
     """
-    extra = list(extra or [])
-    typed = {f: _typed(f) for f in SALARY_FIELDS}
-    bad = None
-    for f in SALARY_FIELDS:
-        if SALARY_TABLE_TYPES[f].typeName() == "string":
-            continue
-        cond = F.col(f).isNotNull() & typed[f].isNull()
-        reason = F.lit(f"bad_value:{f}")
-        bad = F.when(cond, reason) if bad is None else bad.when(cond, reason)
-    reason = F.when(F.col("status") != F.lit(STATUS_OK), F.col("status")).otherwise(bad)
-    with_reason = decoded.select(
-        *KEY, *extra, reason.alias("reject_reason"), *[typed[f].alias(f) for f in SALARY_FIELDS]
+    extra = [f"`{c}`" for c in (extra or [])]
+    typed = {f: _typed_sql(f) for f in SALARY_FIELDS}
+    bad = " ".join(
+        f"WHEN {f} IS NOT NULL AND ({typed[f]}) IS NULL THEN 'bad_value:{f}'"
+        for f in SALARY_FIELDS
+        if SALARY_TABLE_TYPES[f].typeName() != "string"
+    )
+    reason = f"CASE WHEN status <> '{STATUS_OK}' THEN status {bad} END"
+    with_reason = decoded.selectExpr(
+        *KEY, *extra, f"{reason} AS reject_reason", *[f"{typed[f]} AS {f}" for f in SALARY_FIELDS]
     )
-    ok = F.col("reject_reason").isNull()
-    return with_reason.select(
+    return with_reason.selectExpr(
         *KEY,
         *extra,
-        ok.alias("accepted"),
+        "reject_reason IS NULL AS accepted",
         "reject_reason",
-        *[F.when(ok, F.col(f)).alias(f) for f in SALARY_FIELDS],
+        *[f"CASE WHEN reject_reason IS NULL THEN {f} END AS {f}" for f in SALARY_FIELDS],
     )
 
 

@@ -16,38 +16,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salarium.functions.numbers import to_stored_int
+from salarium.functions.numbers import stored_int_sql
 from salarium.schemas import LOG_TEXT_LIMIT, REQUEST_FIELDS, REQUEST_INT_FIELDS
 
 INVALID_JSON = "Invalid JSON"
 
 
-def _kind(field: str) -> Column:
-    return F.col("kinds")[REQUEST_FIELDS.index(field)]
+def _kind(field: str) -> str:
+    return f"kinds[{REQUEST_FIELDS.index(field)}]"
 
 
-def stored_value(field: str) -> Column:
-    """Value of ``field`` as the prediction log stores it (NULL when not storable)."""
+def stored_value_sql(field: str) -> str:
+    """SQL: value of ``field`` as the prediction log stores it (NULL when not storable)."""
     if field in REQUEST_INT_FIELDS:
-        return to_stored_int(F.col(field), _kind(field))
-    return F.col(field)
+        return stored_int_sql(field, _kind(field))
+    return field
+
+
+def stored_value(field: str) -> Column:
+    return F.expr(stored_value_sql(field))
 
 
-def _storable(field: str) -> Column:
-    value = F.col(field)
+def _storable_sql(field: str) -> str:
     if field in REQUEST_INT_FIELDS:
-        return value.isNull() | stored_value(field).isNotNull()
-    return value.isNull() | (F.char_length(value) <= F.lit(LOG_TEXT_LIMIT))
-
-
-def request_error(parsed: Column | None = None) -> Column:
-    """Error text of a parsed request (with ``kinds``), NULL when valid."""
-    expr = F.when(~F.col("is_object"), F.lit(INVALID_JSON))
-    for f in REQUEST_FIELDS:
-        expr = expr.when(F.array_contains(F.col("missing_fields"), f), F.lit(f"Missing field: {f}"))
-    for f in REQUEST_FIELDS:
-        expr = expr.when(~_storable(f), F.lit(f"Invalid value: {f}"))
-    return expr.when(F.col("work_year").isNull(), F.lit("Missing value: work_year"))
+        return f"({field} IS NULL OR ({stored_value_sql(field)}) IS NOT NULL)"
+    return f"({field} IS NULL OR char_length({field}) <= {LOG_TEXT_LIMIT})"
+
+
+def request_error_sql() -> str:
+    """SQL: error text of a parsed request (with ``kinds``), NULL when valid."""
+    terms = [f"WHEN NOT is_object THEN '{INVALID_JSON}'"]
+    terms += [f"WHEN array_contains(missing_fields, '{f}') THEN 'Missing field: {f}'" for f in REQUEST_FIELDS]
+    terms += [f"WHEN NOT {_storable_sql(f)} THEN 'Invalid value: {f}'" for f in REQUEST_FIELDS]
+    terms.append("WHEN work_year IS NULL THEN 'Missing value: work_year'")
+    return "CASE " + " ".join(terms) + " END"
+
+
+def request_error() -> Column:
+    return F.expr(request_error_sql())
 
 
 def validate(parsed: DataFrame) -> DataFrame:

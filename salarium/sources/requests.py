@@ -30,7 +30,7 @@ def parse_requests(requests: DataFrame, keep_kinds: bool = False) -> DataFrame:
         "request_id",
         "received_at",
         is_object.alias("is_object"),
-        F.when(is_object, missing_fields(F.col("j.kinds"), REQUEST_FIELDS)).alias("missing_fields"),
+        F.when(is_object, missing_fields("j.kinds", REQUEST_FIELDS)).alias("missing_fields"),
         *[F.col(f"j.{f}").alias(f) for f in REQUEST_FIELDS],
     ]
     if keep_kinds:
