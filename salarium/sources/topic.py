@@ -27,7 +27,8 @@ MESSAGE_WITH_HEADERS_SCHEMA = T.StructType(
 )
 
 
-def _from_kafka(df: DataFrame) -> DataFrame:
+def kafka_messages(df: DataFrame) -> DataFrame:
+    """Kafka source rows (topic, partition, offset, key, value, timestamp, headers) as messages."""
     return df.select(
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),
@@ -49,7 +50,7 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options)
     )
     for key, value in options.items():
         reader = reader.option(key, value)
-    return _from_kafka(reader.load())
+    return kafka_messages(reader.load())
 
 
 def read_message_stream(

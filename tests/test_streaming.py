@@ -121,3 +121,34 @@ def test_table_as_directory_streams_all_parts(spark, odd, tmp_dir):
     streamed = jobs.ingest_salary_stream(spark, data_dir)
     batch = accepted_rows(coerce_distinct(read_table(spark, odd, "salary_messages")))
     assert _rows(streamed, KEYED) == _rows(batch, KEYED)
+
+
+def _kafka_rows(spark, payloads, start=0):
+    # Rows shaped like Kafka source output, made up for the test.
+    rows = [("salaries", p % 3, start + i, None, v, None) for i, (p, v) in enumerate(payloads)]
+    return spark.createDataFrame(
+        rows, "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    ).withColumn("timestamp", F.current_timestamp())
+
+
+def test_batch_replay_and_redelivery_store_each_message_once(spark, tmp_dir):
+    import json
+
+    from salarium.sources.topic import kafka_messages
+    from salarium.streaming.salary_ingest import SalaryIngestBatch
+
+    good = {f: "1" for f in SALARY_FIELDS}
+    payloads = [(i, json.dumps(dict(good, job_title=f"T{i}")).encode()) for i in range(6)] + [(6, b"{bad")]
+    batch0 = kafka_messages(_kafka_rows(spark, payloads))
+    writer = SalaryIngestBatch(f"{tmp_dir}/t", f"{tmp_dir}/q")
+    writer(batch0, 0)
+    writer(batch0, 0)  # a replayed batch replaces its own output
+    redelivered = batch0.filter("msg_offset < 3")
+    writer(redelivered, 1)  # copies of stored messages add nothing
+    table = read_ingested(spark, f"{tmp_dir}/t")
+    assert table.count() == 6
+    assert table.select("topic_partition", "msg_offset").distinct().count() == 6
+    quarantine = spark.read.parquet(f"{tmp_dir}/q")
+    assert [r.reject_reason for r in quarantine.collect()] == ["invalid_json"]
+    writer(batch0.filter("msg_offset = 6"), 2)
+    assert spark.read.parquet(f"{tmp_dir}/q").count() == 1
