@@ -10,10 +10,11 @@ Exactly once, across restarts and replays:
 * every batch writes into its own ``ingest_batch=<id>`` folder with
   overwrite, so a replayed batch replaces its earlier partial output;
 * redelivered copies of a message (same topic_partition and msg_offset) are
-  removed within the batch and against keys stored by earlier batches.  That
-  lookup reads only key columns of earlier batches and is narrowed to each
-  topic partition's offset range in the batch, so Parquet statistics skip
-  old files.
+  removed within the batch and against keys stored by earlier batches.  Each
+  batch records its per-partition offset ranges in a small index beside the
+  table; a new batch reads the key columns of only the earlier batches whose
+  ranges meet its own, by path, so the cost follows the overlap rather than
+  the size of the table.
 
 Optionally each batch also writes partial summary aggregates, from which the
 salary summary over everything ingested so far is merged (see
@@ -51,46 +52,105 @@ KEY_SCHEMA = T.StructType(
 MAX_RANGE_TERMS = 1000
 
 
-def _earlier_keys(spark: SparkSession, folders: list[str], batch_id: int, batch: DataFrame) -> DataFrame | None:
-    """Keys stored by batches before ``batch_id``, narrowed to the batch's offset ranges.
+# Per-batch offset ranges, kept beside the salary table (Spark readers skip
+# folders starting with "_").
+INDEX_FOLDER = "_batch_index"
+INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("lo", T.LongType()),
+        T.StructField("hi", T.LongType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+# Above this many earlier batches overlapping a new batch, the lookup reads
+# the whole table (with the range filter) instead of batch folders by path.
+MAX_LOOKUP_BATCHES = 1000
 
-    Returns None when nothing is stored yet, without touching the batch.
-    """
-    stored = [f for f in folders if path_exists(spark, f)]
-    if not stored:
-        return None
-    ranges = _offset_ranges(batch)
-    frames = []
-    for folder in stored:
-        keys = spark.read.schema(KEY_SCHEMA).parquet(folder)
-        keys = keys.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
-        if ranges is not None:
-            keys = keys.filter(ranges)
-        frames.append(keys.select(*KEY))
-    return reduce(lambda a, b: a.unionByName(b), frames)
 
+def _batch_ranges(batch: DataFrame):
+    """(topic_partition, lo, hi) rows of the batch, or None above ``MAX_RANGE_TERMS`` partitions.
 
-def _offset_ranges(batch: DataFrame):
-    """Filter on each topic partition's offset range in the batch (min and max need no dedup)."""
+    Min and max per partition need no dedup of the batch.
+    """
     stats = (
         batch.groupBy("topic_partition")
         .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
         .limit(MAX_RANGE_TERMS + 1)
         .collect()
     )
-    if not stats:
-        return None
-    if len(stats) > MAX_RANGE_TERMS:
-        low = batch.agg(F.min("msg_offset")).first()[0]
-        return F.col("msg_offset") >= F.lit(low)
+    return None if len(stats) > MAX_RANGE_TERMS else stats
+
+
+def _range_filter(stats, lo: str = "msg_offset", hi: str = "msg_offset"):
+    """Rows whose [lo, hi] offsets meet one of the batch's per-partition ranges."""
     terms = [
         (F.col("topic_partition") == F.lit(r["topic_partition"]))
-        & F.col("msg_offset").between(F.lit(r["lo"]), F.lit(r["hi"]))
+        & (F.col(lo) <= F.lit(r["hi"]))
+        & (F.col(hi) >= F.lit(r["lo"]))
         for r in stats
     ]
     return reduce(lambda a, b: a | b, terms)
 
 
+def _overlapping_batches(spark: SparkSession, index_dir: str, batch_id: int, stats) -> list | None:
+    """Earlier batch ids whose offset ranges meet the batch's; None when the index can't tell."""
+    if stats is None or not path_exists(spark, index_dir):
+        return None
+    index = spark.read.schema(INDEX_SCHEMA).parquet(index_dir)
+    hits = (
+        index.filter((F.col("batch") < F.lit(batch_id)) & _range_filter(stats, "lo", "hi"))
+        .select("batch")
+        .distinct()
+        .limit(MAX_LOOKUP_BATCHES + 1)
+        .collect()
+    )
+    if len(hits) > MAX_LOOKUP_BATCHES:
+        return None
+    return sorted(r["batch"] for r in hits)
+
+
+def _earlier_keys(spark: SparkSession, folders: list[str], index_dir: str, batch_id: int,
+                  batch: DataFrame, stats) -> DataFrame | None:
+    """Keys stored by batches before ``batch_id`` that may repeat messages of this batch.
+
+    Uses the range index to read only the folders of overlapping earlier
+    batches; without a usable index it reads the key columns of the whole
+    tables, narrowed by the batch's offset ranges.  Returns None when nothing
+    earlier can match.
+    """
+    stored = [f for f in folders if path_exists(spark, f)]
+    if not stored or stats == []:
+        return None
+    overlapping = _overlapping_batches(spark, index_dir, batch_id, stats)
+    key_cols = [F.col(c) for c in KEY]
+    if overlapping is not None:
+        paths = [f"{folder}/{BATCH_COLUMN}={i}" for folder in stored for i in overlapping]
+        paths = [p for p in paths if path_exists(spark, p)]
+        if not paths:
+            return None
+        keys = spark.read.schema(KEY_SCHEMA).parquet(*paths).select(*key_cols)
+        return keys.filter(_range_filter(stats))
+    frames = []
+    for folder in stored:
+        keys = spark.read.schema(KEY_SCHEMA).parquet(folder)
+        keys = keys.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
+        if stats is not None:
+            keys = keys.filter(_range_filter(stats))
+        else:
+            low = batch.agg(F.min("msg_offset")).first()[0]
+            keys = keys.filter(F.col("msg_offset") >= F.lit(low))
+        frames.append(keys.select(*key_cols))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _write_index(spark: SparkSession, index_dir: str, batch_id: int, stats) -> None:
+    rows = [(r["topic_partition"], r["lo"], r["hi"], batch_id) for r in (stats or [])]
+    spark.createDataFrame(rows, INDEX_SCHEMA).drop("batch").coalesce(1).write.mode("overwrite").parquet(
+        f"{index_dir}/batch={batch_id}"
+    )
+
+
 def summary_partials(accepted: DataFrame) -> DataFrame:
     """Per-batch partial aggregates of the salary summary over clean accepted rows."""
     clean = accepted.filter(salary_is_complete()).select(
@@ -143,7 +203,11 @@ class SalaryIngestBatch:
         distinct = self._with_headers(batch.select(*cols).distinct())
         extra = ["msg_ts", "msg_value", *self.header_columns]
         coerced = coerce_decoded(decode_messages(distinct, extra), extra)
-        earlier = _earlier_keys(spark, [self.table_dir, self.quarantine_dir], batch_id, batch)
+        index_dir = f"{self.table_dir}/{INDEX_FOLDER}"
+        stats = _batch_ranges(batch)
+        earlier = _earlier_keys(
+            spark, [self.table_dir, self.quarantine_dir], index_dir, batch_id, batch, stats
+        )
         fresh = coerced if earlier is None else coerced.join(earlier, KEY, "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -158,6 +222,8 @@ class SalaryIngestBatch:
                 summary_partials(accepted).write.mode("overwrite").parquet(
                     f"{self.partials_dir}/{BATCH_COLUMN}={batch_id}"
                 )
+            # Written last: a batch is indexed only once its rows are stored.
+            _write_index(spark, index_dir, batch_id, stats)
         finally:
             fresh.unpersist()
 

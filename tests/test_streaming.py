@@ -152,3 +152,8 @@ def test_batch_replay_and_redelivery_store_each_message_once(spark, tmp_dir):
     assert [r.reject_reason for r in quarantine.collect()] == ["invalid_json"]
     writer(batch0.filter("msg_offset = 6"), 2)
     assert spark.read.parquet(f"{tmp_dir}/q").count() == 1
+    # A later, unrelated batch, then a late copy of an early message.
+    later = kafka_messages(_kafka_rows(spark, [(0, json.dumps(good).encode())], start=100))
+    writer(later, 3)
+    writer(batch0.filter("msg_offset = 1"), 4)
+    assert read_ingested(spark, f"{tmp_dir}/t").count() == 7
