@@ -114,20 +114,22 @@ def decode_object(raw, fields):
     return STATUS_OK, texts, kinds
 
 
-def json_object_fields(payload: Column, fields: list[str]) -> Column:
+def json_object_fields(payload: Column, fields: list[str], with_kinds: bool = True) -> Column:
     """Struct column: ``status``, one text column per field, and ``kinds``.
 
     ``status`` is 'ok', 'invalid_json' (not UTF-8 or not strict JSON) or
     'not_object'.  Field texts: a JSON string's text, a number as written,
     ``true``/``false``, compact JSON for objects and arrays, NULL for null or
-    absent keys.  ``kinds`` lists each field's JSON type, NULL when absent.
+    absent keys.  ``kinds`` lists each field's JSON type, NULL when absent;
+    without ``with_kinds`` it is left out, which keeps it off the Arrow
+    transfer back from Python.
     """
     ship_with_tasks(__name__)
     fields = list(fields)
     out_type = T.StructType(
         [T.StructField("status", T.StringType())]
         + [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField("kinds", T.ArrayType(T.StringType()))]
+        + ([T.StructField("kinds", T.ArrayType(T.StringType()))] if with_kinds else [])
     )
 
     @F.pandas_udf(out_type)
@@ -142,7 +144,8 @@ def json_object_fields(payload: Column, fields: list[str]) -> Column:
         data = {"status": statuses}
         for name, column in zip(fields, columns):
             data[name] = column
-        data["kinds"] = kinds
+        if with_kinds:
+            data["kinds"] = kinds
         return pd.DataFrame(data)
 
     # Marked nondeterministic only so the optimizer never copies the call

@@ -23,7 +23,7 @@ KEY = ["topic_partition", "msg_offset"]
 def decode_messages(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Key columns, ``status`` and the eleven fields as text, plus ``extra`` columns."""
     extra = list(extra or [])
-    j = json_object_fields(F.col("msg_value"), SALARY_FIELDS).alias("j")
+    j = json_object_fields(F.col("msg_value"), SALARY_FIELDS, with_kinds=False).alias("j")
     return messages.select(*KEY, *extra, j).select(
         *KEY, *extra, F.col("j.status").alias("status"), *[F.col(f"j.{f}").alias(f) for f in SALARY_FIELDS]
     )
