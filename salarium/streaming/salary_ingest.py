@@ -98,8 +98,11 @@ def _overlapping_batches(spark: SparkSession, index_dir: str, batch_id: int, sta
     if stats is None or not path_exists(spark, index_dir):
         return None
     index = spark.read.schema(INDEX_SCHEMA).parquet(index_dir)
+    # An entry without a topic partition covers a whole batch that had too
+    # many partitions to index one by one.
+    meets = F.col("topic_partition").isNull() | _range_filter(stats, "lo", "hi")
     hits = (
-        index.filter((F.col("batch") < F.lit(batch_id)) & _range_filter(stats, "lo", "hi"))
+        index.filter((F.col("batch") < F.lit(batch_id)) & meets)
         .select("batch")
         .distinct()
         .limit(MAX_LOOKUP_BATCHES + 1)
@@ -111,7 +114,7 @@ def _overlapping_batches(spark: SparkSession, index_dir: str, batch_id: int, sta
 
 
 def _earlier_keys(spark: SparkSession, folders: list[str], index_dir: str, batch_id: int,
-                  batch: DataFrame, stats) -> DataFrame | None:
+                  batch: DataFrame) -> DataFrame | None:
     """Keys stored by batches before ``batch_id`` that may repeat messages of this batch.
 
     Uses the range index to read only the folders of overlapping earlier
@@ -120,7 +123,10 @@ def _earlier_keys(spark: SparkSession, folders: list[str], index_dir: str, batch
     earlier can match.
     """
     stored = [f for f in folders if path_exists(spark, f)]
-    if not stored or stats == []:
+    if not stored:
+        return None
+    stats = _batch_ranges(batch)
+    if stats == []:
         return None
     overlapping = _overlapping_batches(spark, index_dir, batch_id, stats)
     key_cols = [F.col(c) for c in KEY]
@@ -144,8 +150,13 @@ def _earlier_keys(spark: SparkSession, folders: list[str], index_dir: str, batch
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _write_index(spark: SparkSession, index_dir: str, batch_id: int, stats) -> None:
-    rows = [(r["topic_partition"], r["lo"], r["hi"], batch_id) for r in (stats or [])]
+def _write_index(spark: SparkSession, index_dir: str, batch_id: int, stored: DataFrame) -> None:
+    """Record the offset ranges of the messages this batch stored (table and quarantine)."""
+    stats = _batch_ranges(stored)
+    if stats is None:
+        rows = [(None, None, None, batch_id)]
+    else:
+        rows = [(r["topic_partition"], r["lo"], r["hi"], batch_id) for r in stats]
     spark.createDataFrame(rows, INDEX_SCHEMA).drop("batch").coalesce(1).write.mode("overwrite").parquet(
         f"{index_dir}/batch={batch_id}"
     )
@@ -204,10 +215,7 @@ class SalaryIngestBatch:
         extra = ["msg_ts", "msg_value", *self.header_columns]
         coerced = coerce_decoded(decode_messages(distinct, extra), extra)
         index_dir = f"{self.table_dir}/{INDEX_FOLDER}"
-        stats = _batch_ranges(batch)
-        earlier = _earlier_keys(
-            spark, [self.table_dir, self.quarantine_dir], index_dir, batch_id, batch, stats
-        )
+        earlier = _earlier_keys(spark, [self.table_dir, self.quarantine_dir], index_dir, batch_id, batch)
         fresh = coerced if earlier is None else coerced.join(earlier, KEY, "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -223,7 +231,7 @@ class SalaryIngestBatch:
                     f"{self.partials_dir}/{BATCH_COLUMN}={batch_id}"
                 )
             # Written last: a batch is indexed only once its rows are stored.
-            _write_index(spark, index_dir, batch_id, stats)
+            _write_index(spark, index_dir, batch_id, fresh)
         finally:
             fresh.unpersist()
 

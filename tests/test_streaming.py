@@ -157,3 +157,25 @@ def test_batch_replay_and_redelivery_store_each_message_once(spark, tmp_dir):
     writer(later, 3)
     writer(batch0.filter("msg_offset = 1"), 4)
     assert read_ingested(spark, f"{tmp_dir}/t").count() == 7
+
+
+def test_many_partition_batches_still_store_each_message_once(spark, tmp_dir, monkeypatch):
+    import json
+
+    from salarium.sources.topic import kafka_messages
+    from salarium.streaming import salary_ingest
+    from salarium.streaming.salary_ingest import SalaryIngestBatch
+
+    # With a limit of one range per batch, every batch takes the catch-all paths.
+    monkeypatch.setattr(salary_ingest, "MAX_RANGE_TERMS", 1)
+    good = {f: "1" for f in SALARY_FIELDS}
+    batch0 = kafka_messages(_kafka_rows(spark, [(i, json.dumps(good).encode()) for i in range(6)]))
+    writer = SalaryIngestBatch(f"{tmp_dir}/t", f"{tmp_dir}/q")
+    writer(batch0, 0)
+    writer(batch0.filter("msg_offset IN (0, 4)"), 1)
+    later = kafka_messages(_kafka_rows(spark, [(i, json.dumps(good).encode()) for i in range(3)], start=50))
+    writer(later, 2)
+    writer(batch0, 3)
+    table = read_ingested(spark, f"{tmp_dir}/t")
+    assert table.count() == 9
+    assert table.select("topic_partition", "msg_offset").distinct().count() == 9
