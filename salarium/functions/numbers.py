@@ -54,24 +54,6 @@ def parse_double(text: Column) -> Column:
     )
 
 
-def round_half_away(value: Column) -> Column:
-    """Round a double to the nearest integer, halves away from zero."""
-    return F.round(value, 0)
-
-
-def to_stored_int(text: Column, kind: Column) -> Column:
-    """INT a database column would store for a request value, or NULL.
-
-    JSON numbers are rounded half away from zero; text must be a signed
-    integer after trimming spaces.  Values outside 32-bit range give NULL.
-    """
-    number = round_half_away(text.try_cast("double"))
-    from_number = F.when(
-        number.between(F.lit(INT_MIN), F.lit(INT_MAX)), number.cast("int")
-    )
-    return F.when(kind == "number", from_number).when(kind == "string", parse_int(text))
-
-
 def sql_string(text: str) -> str:
     """A Spark SQL string literal holding ``text``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -92,7 +74,12 @@ def double_sql(col: str) -> str:
 
 
 def stored_int_sql(col: str, kind: str) -> str:
-    """SQL form of ``to_stored_int``; ``kind`` is SQL for the value's JSON type."""
+    """SQL: the INT a database column would store for a request value, or NULL.
+
+    ``kind`` is SQL for the value's JSON type.  JSON numbers are rounded half
+    away from zero; text must be a signed integer after trimming spaces; both
+    must fit 32 bits.
+    """
     number = f"round(try_cast({col} AS DOUBLE), 0)"
     return (
         f"CASE WHEN {kind} = 'number' THEN "

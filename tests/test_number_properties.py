@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salarium.functions.categories import remote_category, remote_ratio_number
-from salarium.functions.numbers import parse_double, parse_int
+from salarium.functions.numbers import double_sql, int_sql, parse_double, parse_int
 
 NUMBERISH = st.one_of(
     st.integers(min_value=-(2**40), max_value=2**40).map(str),
@@ -51,12 +51,15 @@ def test_grammars_match_python(spark, texts):
         "i",
         parse_int(F.col("t")).alias("as_int"),
         parse_double(F.col("t")).alias("as_double"),
+        F.expr(int_sql("t")).alias("sql_int"),
+        F.expr(double_sql("t")).alias("sql_double"),
         remote_ratio_number(F.col("t")).alias("ratio"),
     ).withColumn("cat", remote_category(F.col("ratio"))).collect()
     for r in rows:
         t = texts[r.i]
         assert _same(r.as_int, _py_int(t)), t
         assert _same(r.as_double, _py_double(t)), t
+        assert _same(r.sql_int, _py_int(t)) and _same(r.sql_double, _py_double(t)), t
         d = _py_double(t)
         ratio = 0.0 if d is None or math.isnan(d) or t.strip(" ").lower().lstrip("+-") in ("nan", "infinity") else d
         assert _same(r.ratio, ratio), t
