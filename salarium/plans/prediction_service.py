@@ -71,9 +71,11 @@ def ensure_log(spark: SparkSession, log_dir: str) -> None:
 
 
 def append_log(results: DataFrame, log_dir: str, run_id: int) -> None:
-    """Append the valid requests of one run (idempotent for the same ``run_id``)."""
-    spark = results.sparkSession
-    ensure_log(spark, log_dir)
+    """Append the valid requests of one run (idempotent for the same ``run_id``).
+
+    Writing the run's partition creates the log when it is absent, also when
+    the run has no valid request.
+    """
     log_rows(results).write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{LOG_BATCH_COLUMN}={run_id}")
 
 

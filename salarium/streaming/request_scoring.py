@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from salarium.plans.prediction_service import ensure_log, log_rows, score_requests
+from salarium.plans.prediction_service import log_rows, score_requests
 from salarium.schemas import REQUEST_SCHEMA
 
 BATCH_COLUMN = "ingest_batch"
@@ -31,7 +31,6 @@ class ScoreRequestBatch:
         results = results.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             results.write.mode("overwrite").parquet(f"{self.results_dir}/{BATCH_COLUMN}={batch_id}")
-            ensure_log(batch.sparkSession, self.log_dir)
             log_rows(results).write.mode("overwrite").parquet(f"{self.log_dir}/{BATCH_COLUMN}={batch_id}")
         finally:
             results.unpersist()

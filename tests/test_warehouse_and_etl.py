@@ -157,3 +157,13 @@ def test_registered_warehouse_tables(spark, odd, tmp_dir):
         spark, snapshot_paths(f"{tmp_dir}/snap"), f"{tmp_dir}/wh", sources, register=True).collect()}
     for name, n in counts.items():
         assert spark.table(name).count() == n
+
+
+def test_log_is_created_even_without_valid_requests(spark, tmp_dir):
+    from salarium.plans.prediction_service import append_log, read_log
+
+    results = spark.createDataFrame([(1, None, "Invalid JSON")], "request_id bigint, predicted_salary double, error string")
+    for f in PREDICTION_LOG_SCHEMA.fields[:-1]:
+        results = results.withColumn(f.name, F.lit(None).cast(f.dataType))
+    append_log(results, f"{tmp_dir}/log", run_id=7)
+    assert read_log(spark, f"{tmp_dir}/log").count() == 0
