@@ -81,6 +81,7 @@ def test_rescore_log(spark, odd, model):
         v["remote_ratio"] = 0.0 if v["remote_ratio"] is None else float(v["remote_ratio"])
         rescored, _ = _score(enc, weights, v)
         expected.append((tuple(r), rescored))
+
     def key(t):
         return repr(t[0])
 
