@@ -53,8 +53,12 @@ MAX_RANGE_TERMS = 1000
 
 
 # Per-batch offset ranges, kept beside the salary table (Spark readers skip
-# folders starting with "_").
+# folders starting with "_").  Entries are grouped in buckets of
+# INDEX_BUCKET batches; a full bucket is also written as one compacted file,
+# so a lookup reads one file per full bucket plus the open bucket's entries.
 INDEX_FOLDER = "_batch_index"
+COMPACT_FOLDER = "_batch_index_compact"
+INDEX_BUCKET = 1000
 INDEX_SCHEMA = T.StructType(
     [
         T.StructField("topic_partition", T.IntegerType()),
@@ -93,11 +97,34 @@ def _range_filter(stats, lo: str = "msg_offset", hi: str = "msg_offset"):
     return reduce(lambda a, b: a | b, terms)
 
 
+def _index_paths(spark: SparkSession, index_dir: str, batch_id: int) -> list[str]:
+    """Index files to read for a lookup from ``batch_id``: compacted buckets, else raw ones."""
+    root = index_dir.rsplit("/", 1)[0]
+    compact = f"{root}/{COMPACT_FOLDER}"
+    last = batch_id // INDEX_BUCKET
+    paths = []
+    for bucket in range(last + 1):
+        done = f"{compact}/bucket={bucket}"
+        raw = f"{index_dir}/bucket={bucket}"
+        if bucket < last and path_exists(spark, done):
+            paths.append(done)
+        elif path_exists(spark, raw):
+            paths.append(raw)
+    return paths
+
+
+def _read_index(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+
+
 def _overlapping_batches(spark: SparkSession, index_dir: str, batch_id: int, stats) -> list | None:
     """Earlier batch ids whose offset ranges meet the batch's; None when the index can't tell."""
     if stats is None or not path_exists(spark, index_dir):
         return None
-    index = spark.read.schema(INDEX_SCHEMA).parquet(index_dir)
+    paths = _index_paths(spark, index_dir, batch_id)
+    if not paths:
+        return None
+    index = _read_index(spark, paths)
     # An entry without a topic partition covers a whole batch that had too
     # many partitions to index one by one.
     meets = F.col("topic_partition").isNull() | _range_filter(stats, "lo", "hi")
@@ -151,15 +178,24 @@ def _earlier_keys(spark: SparkSession, folders: list[str], index_dir: str, batch
 
 
 def _write_index(spark: SparkSession, index_dir: str, batch_id: int, stored: DataFrame) -> None:
-    """Record the offset ranges of the messages this batch stored (table and quarantine)."""
+    """Record the offset ranges of the messages this batch stored (table and quarantine).
+
+    The batch that fills a bucket also writes the bucket's compacted file.
+    """
     stats = _batch_ranges(stored)
     if stats is None:
         rows = [(None, None, None, batch_id)]
     else:
         rows = [(r["topic_partition"], r["lo"], r["hi"], batch_id) for r in stats]
-    spark.createDataFrame(rows, INDEX_SCHEMA).drop("batch").coalesce(1).write.mode("overwrite").parquet(
-        f"{index_dir}/batch={batch_id}"
+    bucket = batch_id // INDEX_BUCKET
+    spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        f"{index_dir}/bucket={bucket}/batch={batch_id}"
     )
+    if (batch_id + 1) % INDEX_BUCKET == 0:
+        root = index_dir.rsplit("/", 1)[0]
+        _read_index(spark, [f"{index_dir}/bucket={bucket}"]).coalesce(1).write.mode("overwrite").parquet(
+            f"{root}/{COMPACT_FOLDER}/bucket={bucket}"
+        )
 
 
 def summary_partials(accepted: DataFrame) -> DataFrame:

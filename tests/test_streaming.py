@@ -179,3 +179,28 @@ def test_many_partition_batches_still_store_each_message_once(spark, tmp_dir, mo
     table = read_ingested(spark, f"{tmp_dir}/t")
     assert table.count() == 9
     assert table.select("topic_partition", "msg_offset").distinct().count() == 9
+
+
+def test_compacted_index_buckets_still_find_earlier_copies(spark, tmp_dir, monkeypatch):
+    import json
+    import os
+
+    from salarium.sources.topic import kafka_messages
+    from salarium.streaming import salary_ingest
+    from salarium.streaming.salary_ingest import SalaryIngestBatch
+
+    monkeypatch.setattr(salary_ingest, "INDEX_BUCKET", 2)
+    good = {f: "1" for f in SALARY_FIELDS}
+    writer = SalaryIngestBatch(f"{tmp_dir}/t", f"{tmp_dir}/q")
+    for b in range(5):
+        rows = [(i, json.dumps(dict(good, job_title=f"B{b}")).encode()) for i in range(3)]
+        writer(kafka_messages(_kafka_rows(spark, rows, start=10 * b)), b)
+    assert sorted(os.listdir(f"{tmp_dir}/t/_batch_index_compact")) == ["bucket=0", "bucket=1"]
+    # Copies of batch 0 and batch 3 messages arrive in batch 5.
+    copies = [(i, json.dumps(dict(good, job_title="B0")).encode()) for i in range(3)]
+    replay = kafka_messages(_kafka_rows(spark, copies, start=0)).unionByName(
+        kafka_messages(_kafka_rows(spark, copies, start=30)))
+    writer(replay, 5)
+    table = read_ingested(spark, f"{tmp_dir}/t")
+    assert table.count() == 15
+    assert table.select("topic_partition", "msg_offset").distinct().count() == 15
