@@ -12,6 +12,7 @@ from salarium.llm.near_duplicates import near_duplicate_classes
 from salarium.llm.ordering import in_ranges_with_next
 from salarium.llm.packing import pack_documents
 from salarium.llm.quality import ACCEPT, fit_quality, quality_score
+from salarium.llm.search import build_index, search
 from salarium.llm.secrets import PLAIN_KINDS, secret_spans
 from salarium.llm.storage import stored
 from salarium.llm.token_files import read_token_files, write_token_files
@@ -129,3 +130,10 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the class of near-duplicates that each document belongs to."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth document, the ten documents that its words find best."""
+    documents = read_table(spark, data_dir, "documents")
+    queries = documents.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(documents), queries)
