@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
@@ -34,6 +34,9 @@ BANDS = 24
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
 
+#: Texts that share a run are compared through it if they are no more than this.
+RARE = 16
+
 
 def text_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (text, run of words) pairs with their weights; runs are 32-bit hashes."""
@@ -107,40 +110,98 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
 
 
+def _in_open_buckets(buckets: DataFrame, linked: DataFrame, done: int) -> DataFrame:
+    """The rows of ``buckets`` with their ``class``, of buckets that hold several and are not all compared."""
+    members = buckets.join(linked.withColumnRenamed("component", "class"), "node", "left")
+    members = members.withColumn("class", F.coalesce("class", "node"))
+    state = members.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.max("place").alias("last"))
+    still_open = state.where((F.col("x") != F.col("y")) & (F.col("last") > done + 1)).select("band")
+    return members.join(still_open, "band", "left_semi")
+
+
+def _rare_runs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, run, lone) of the runs that at most ``RARE`` of these texts have; a lone one is in no other text."""
+    own = sets.join(members.select("node").distinct(), "node", "left_semi")
+    runs = own.select("node", F.explode("runs").alias("run"))
+    rare = runs.groupBy("run").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    return runs.join(rare, "run").select("node", "run", (F.col("n") == 1).alias("lone"))
+
+
+def _fits(size: Column, common: Column) -> Column:
+    """Whether two sets with ``size`` elements in all can be similar enough if they share ``common`` at most."""
+    return size <= common * (1 + SIMILARITY) / SIMILARITY + 1e-6
+
+
+def _pairs_by_rare_runs(members: DataFrame, sets: DataFrame, rare: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts of different classes that share a rare run and can be similar."""
+    lone = rare.groupBy("node").agg(F.count_if("lone").alias("lone"))
+    sizes = members.select("node", "class").distinct().join(sets.select("node", F.size("runs").alias("size")), "node")
+    sizes = sizes.join(lone, "node").withColumn("common", F.col("size") - F.col("lone"))
+    # No run has more than RARE texts here, so these groups stay small.
+    met = rare.where("not lone").groupBy("run").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    met = met.select("nodes").distinct().select("nodes", F.explode("nodes").alias("a"))
+    pairs = met.select("a", F.explode(F.filter("nodes", lambda node: node > F.col("a"))).alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "common"))), side)
+    fits = _fits(F.col("size_a") + F.col("size_b"), F.least("common_a", "common_b"))
+    return pairs.where((F.col("class_a") != F.col("class_b")) & fits).select("a", "b")
+
+
+def _able_to_link(members: DataFrame, sets: DataFrame, rare: DataFrame) -> DataFrame:
+    """The rows of ``members`` that can be similar to a text of their bucket without sharing a rare run, ranked anew.
+
+    A heavily edited copy has many runs that few others have.  They leave too
+    little in common with the rest of a large bucket, so it need not be compared.
+    """
+    few = rare.groupBy("node").agg(F.count("*").alias("few"))
+    sizes = sets.select("node", F.size("runs").alias("size")).join(few, "node", "left")
+    sizes = sizes.select("node", "size", (F.col("size") - F.coalesce("few", F.lit(0))).alias("common"))
+    sized = members.select("band", "node", "place").join(sizes, "node")
+    smallest = sized.groupBy("band").agg(F.min("size").alias("least"))
+    able = sized.join(smallest, "band").where(_fits(F.col("size") + F.col("least"), F.col("common")))
+    place = F.row_number().over(Window.partitionBy("band").orderBy("place"))
+    return able.select("band", "node", place.alias("place"), "size", "common")
+
+
+def _joined(linked: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The components after some more pairs are linked."""
+    return connected_components(pairs.unionAll(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def _links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, component) of all texts that are linked to another one.
 
     ``buckets`` (band, node, place) ranks the texts of each bucket, the most
     central first.  The first round compares each text with its buckets' first
-    one.  Later rounds go on with more of them, but only in buckets that still
-    hold several classes, and never within a class.
+    one.  What buckets with several classes still hide is found in two ways: texts
+    that share a rare run are compared through it, and the others in rounds with
+    more and more of a bucket's texts, as far as common runs can make them similar.
     """
-    linked, done, upto = None, 0, 1
+    first = buckets.where("place = 1").select("band", F.col("node").alias("other"))
+    pairs = buckets.where("place > 1").join(first, "band")
+    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    linked = connected_components(_verified(pairs, sets))
+
+    members = stored(_in_open_buckets(buckets, linked, 1), "near_duplicates")
+    rare = stored(_rare_runs(members, sets), "near_duplicates")
+    linked = _joined(linked, _verified(_pairs_by_rare_runs(members, sets, rare), sets))
+    buckets = stored(_able_to_link(members, sets, rare), "near_duplicates")
+    done, upto = 0, 8
     while True:
-        if linked is None:
-            members = buckets.withColumn("class", F.col("node"))
-        else:
-            members = buckets.join(linked.withColumnRenamed("component", "class"), "node", "left").withColumn(
-                "class", F.coalesce("class", "node")
-            )
-            several = members.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.max("place").alias("last"))
-            open_bands = several.where((F.col("x") != F.col("y")) & (F.col("last") > done + 1)).select("band")
-            members = stored(members.join(open_bands, "band", "left_semi"), "near_duplicates")
-            if members.isEmpty():
-                return linked
+        members = stored(_in_open_buckets(buckets, linked, done), "near_duplicates")
+        if members.isEmpty():
+            return linked
         central = members.where((F.col("place") > done) & (F.col("place") <= upto)).select(
-            "band", F.col("node").alias("other"), F.col("class").alias("other_class"), F.col("place").alias("other_place")
+            "band", *(F.col(name).alias(f"other_{name}") for name in ("node", "class", "place", "size", "common"))
         )
         pairs = (
             members.join(central, "band")
             .where((F.col("place") > F.col("other_place")) & (F.col("class") != F.col("other_class")))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            .where(_fits(F.col("size") + F.col("other_size"), F.least("common", "other_common")))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
             .distinct()
         )
-        found = _verified(pairs, sets)
-        if linked is not None:
-            found = found.unionAll(linked.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        linked = connected_components(found)
+        linked = _joined(linked, _verified(pairs, sets))
         done, upto = upto, upto * 8
 
 
