@@ -36,7 +36,9 @@ CLASS_TOKENS = 8
 #: Share of a class's remaining pieces that one configuration may use at once.
 STEP = 0.8
 #: How strongly a lagging class's price rises.
-PRICE_RISE = 0.5
+PRICE_RISE = 0.1
+#: How much more a token of the longest pieces is worth, so that short ones stay to fill gaps.
+LONG_FIRST = 0.1
 
 #: Pieces per class, on average, from which on the rest is packed best fit.
 REST_PER_CLASS = 8
@@ -128,7 +130,8 @@ def plan_packing(counts: dict[int, int], room: int) -> PackingPlan:
     while left.sum() > REST_PER_CLASS * np.count_nonzero(left):
         classes = np.flatnonzero(left)
         lag = left[classes] / wanted[classes]
-        prices = classes / room * np.exp(PRICE_RISE * (lag - lag.mean()))
+        share = classes / room
+        prices = share * (1 + LONG_FIRST * share) * np.exp(PRICE_RISE * (lag - lag.mean()))
         chosen = _best_configuration(prices, classes, room)
         chosen = {units: min(together, int(left[units])) for units, together in chosen.items()}
         whole = min(int(left[units]) // together for units, together in chosen.items())

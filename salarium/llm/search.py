@@ -161,7 +161,7 @@ class _Shard:
         starts, ends = self.run_bounds[runs], self.run_bounds[runs + 1]
         at = _ranges(starts, ends)
         weights = self.weights[at] * np.repeat(importance, ends - starts)
-        return np.bincount(self.owners[at], weights, len(self.documents))
+        return np.bincount(self.owners[at], weights, len(self.documents)).astype(np.float64)
 
     def best(self, terms: np.ndarray, importance: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
         """(doc_ids, scores) of the ``top`` documents for a query; ties go to the lower doc_id.
@@ -181,7 +181,7 @@ class _Shard:
         scores = self._scores(*runs(slice(rare)))
         waiting, weight = runs(slice(rare, None))
         block_of = self.blocks[waiting]
-        ahead = np.bincount(block_of, self.highest[waiting] * weight, len(self.block_starts))
+        ahead = np.bincount(block_of, self.highest[waiting] * weight, len(self.block_starts)).astype(np.float64)
         complete = np.zeros(len(self.block_starts), bool)
 
         def finish(chosen: np.ndarray) -> None:
