@@ -1,9 +1,8 @@
 """Category normalisation, remote-work bins, regions and dimension lookups.
 
-All mappings are column expressions (literal maps and ``when`` chains), so
+Fixed mappings are column expressions (literal maps and ``when`` chains), so
 they run inside whole-stage codegen.  Dimension tables (country codes, label
-encoders) become literal maps when their row count is under a checked bound
-and a left join otherwise.
+encoders) are joined.
 """
 
 from __future__ import annotations
@@ -38,10 +37,6 @@ OTHER_REGION = "Other"
 # Remote-work bins, right-closed: (-1, 0] Onsite, (0, 50] Hybrid, (50, 100] Remote.
 REMOTE_BINS = [(-1.0, 0.0, "Onsite"), (0.0, 50.0, "Hybrid"), (50.0, 100.0, "Remote")]
 
-# Largest dimension turned into a literal map instead of a join.  Map lookups
-# scan the keys, so the bound stays small; bigger dimensions are joined.
-LITERAL_LOOKUP_LIMIT = 256
-
 
 def sql_literal(value) -> str:
     """A Spark SQL literal for a string, integer or float value."""
@@ -116,47 +111,16 @@ def company_region(location: Column) -> Column:
     return F.coalesce(F.try_element_at(literal_map(REGIONS), location), F.lit(OTHER_REGION))
 
 
-def _small_pairs(dim: DataFrame, key: str, value: str, limit: int) -> list | None:
-    """Collect (key, value) pairs when the dimension has at most ``limit`` rows."""
-    rows = dim.select(key, value).limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r[0], r[1]) for r in rows if r[0] is not None]
-
-
-def lookup(
-    df: DataFrame,
-    key: Column,
-    dim: DataFrame,
-    dim_key: str,
-    dim_value: str,
-    out: str,
-    limit: int = LITERAL_LOOKUP_LIMIT,
-) -> DataFrame:
+def lookup(df: DataFrame, key: Column, dim: DataFrame, dim_key: str, dim_value: str, out: str) -> DataFrame:
     """Many-to-one left lookup of ``key`` in ``dim`` into column ``out``.
 
-    A dimension of at most ``limit`` rows is inlined as a literal map (no join
-    and no shuffle); a larger one is deduplicated on its key and left-joined,
-    which keeps the row count of ``df`` and lets Spark choose between a
-    size-checked broadcast and a shuffle join.
+    The dimension has one value per key, the smallest if it repeats one, so the
+    row count of ``df`` stays.  Spark broadcasts it if its size allows.
     """
-    pairs = _small_pairs(dim, dim_key, dim_value, limit) if limit >= 0 else None
-    if pairs is not None:
-        mapping = {}
-        for k, v in pairs:
-            mapping.setdefault(k, v)
-        if not mapping:
-            return df.withColumn(out, F.lit(None).cast(dim.schema[dim_value].dataType))
-        return df.withColumn(out, F.try_element_at(literal_map(mapping), key))
-    tmp_key = f"__lookup_key_{out}"
-    right = (
-        dim.groupBy(F.col(dim_key).alias(tmp_key))
-        .agg(F.min(dim_value).alias(f"__lookup_val_{out}"))
-    )
+    tmp_key, tmp_value = f"__lookup_key_{out}", f"__lookup_val_{out}"
+    right = dim.groupBy(F.col(dim_key).alias(tmp_key)).agg(F.min(dim_value).alias(tmp_value))
     joined = df.withColumn(tmp_key, key).join(right, tmp_key, "left")
-    return joined.withColumn(out, F.col(f"__lookup_val_{out}")).drop(
-        tmp_key, f"__lookup_val_{out}"
-    )
+    return joined.withColumn(out, F.col(tmp_value)).drop(tmp_key, tmp_value)
 
 
 def residence_iso3(df: DataFrame, countries: DataFrame, col: str = "employee_residence",
@@ -175,29 +139,10 @@ def label_encode(df: DataFrame, encoders: DataFrame, columns=None) -> DataFrame:
     from salarium.schemas import ENCODED_COLUMNS
 
     columns = list(columns or ENCODED_COLUMNS)
-    pairs = _small_pairs(
-        encoders.select(F.struct("column_name", "value").alias("k"), "code"), "k", "code",
-        LITERAL_LOOKUP_LIMIT,
-    )
-    if pairs is not None:
-        per_column: dict[str, dict] = {}
-        for k, code in pairs:
-            if k.column_name is None or k.value is None:
-                continue
-            per_column.setdefault(k.column_name, {}).setdefault(k.value, code)
-        exprs = {}
-        for c in columns:
-            if c in per_column:
-                exprs[c] = F.coalesce(
-                    F.try_element_at(literal_map(per_column[c]), F.col(c)), F.lit(-1)
-                ).cast("int")
-        return df.withColumns(exprs) if exprs else df
+    named = encoders.filter(F.col("column_name").isin(columns) & F.col("value").isNotNull())
+    known = {row["column_name"] for row in named.select("column_name").distinct().collect()}
     for c in columns:
-        dim = encoders.filter(F.col("column_name") == c)
-        if dim.isEmpty():
-            continue
-        df = lookup(df, F.col(c), dim, "value", "code", f"__code_{c}", limit=-1)
-        df = df.withColumn(c, F.coalesce(F.col(f"__code_{c}"), F.lit(-1)).cast("int")).drop(
-            f"__code_{c}"
-        )
+        if c in known:
+            df = lookup(df, F.col(c), named.filter(F.col("column_name") == c), "value", "code", f"__code_{c}")
+            df = df.withColumn(c, F.coalesce(f"__code_{c}", F.lit(-1)).cast("int")).drop(f"__code_{c}")
     return df

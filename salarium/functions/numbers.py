@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z: a $ would also match before a final line break.
 # Optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Special double spellings the ingest accepts, in any case.
-SPECIAL_DOUBLE_PATTERN = r"^(?i)(nan|[+-]?infinity)$"
+SPECIAL_DOUBLE_PATTERN = r"^(?i)(nan|-?infinity)\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 

@@ -180,11 +180,11 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    out, _ = _run_etl(spark, data_dir)
+    """Refresh one warehouse table from the snapshot it needs, built from that snapshot's own source."""
+    out = run_dir(spark, "load_warehouse_table")
     snapshot, schema = warehouse.TARGETS[table]
-    return warehouse.load_table(
-        spark, daily_etl.snapshot_paths(out)[snapshot], schema, f"{out}/warehouse/{table}"
-    )
+    path = daily_etl.write_snapshot(spark, snapshot, lambda name: read_table(spark, data_dir, name), out)
+    return warehouse.load_table(spark, path, schema, f"{out}/warehouse/{table}")
 
 
 def load_warehouse_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,7 +434,7 @@ def ingest_salary_csv_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
     _publish(spark, data_dir, f"{out}/topic")
     stream = topic.read_message_stream(spark, f"{out}/topic", with_headers=True)
     _ingest_stream(spark, stream, out, header_columns=["file_name", "record_no"])
-    table = salary_ingest.read_ingested(spark, f"{out}/salary_table")
+    table = salary_ingest.read_ingested(spark, f"{out}/salary_table", ["file_name", "record_no"])
     return table.select(
         "file_name", F.col("record_no").cast("bigint").alias("record_no"), *SALARY_FIELDS
     )

@@ -18,12 +18,15 @@ def _all_not_null(columns) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
+# The cast alone would turn 2^63 into the largest BIGINT.
+USD_FITS_BIGINT = "salary_in_usd >= -9223372036854775808D AND salary_in_usd < 9223372036854775808D"
+
 # The clean step's row condition: no NULL in the eleven salary columns, no
 # NaN in salary or salary_in_usd, and salary_in_usd truncated toward zero
 # fits BIGINT (infinities do not).
 SALARY_COMPLETE_EXPR = " AND ".join(
     [f"{c} IS NOT NULL" for c in SALARY_FIELDS]
-    + ["NOT isnan(salary)", "NOT isnan(salary_in_usd)", "try_cast(salary_in_usd AS BIGINT) IS NOT NULL"]
+    + ["NOT isnan(salary)", "NOT isnan(salary_in_usd)", USD_FITS_BIGINT]
 )
 
 # Snapshot column types of the clean step; text columns pass through.

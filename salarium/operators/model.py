@@ -28,11 +28,12 @@ def load_weights(weights: DataFrame, feature_columns: list[str]) -> tuple[float,
     collected model is bounded by the width of the feature table.
     """
     wanted = [INTERCEPT] + list(feature_columns)
-    # Features are unique, so at most len(wanted) rows match; the limit makes that bound hard.
-    rows = (
-        weights.filter(F.col("feature").isin(wanted)).select("feature", "weight")
-        .limit(len(wanted)).collect()
-    )
+    matching = weights.filter(F.col("feature").isin(wanted))
+    found = matching.groupBy("feature").agg(F.first("weight").alias("weight"), F.count("*").alias("n")).collect()
+    repeated = sorted(row["feature"] for row in found if row["n"] > 1)
+    if repeated:
+        raise ValueError(f"the model has several weights for {', '.join(repeated)}")
+    rows = [(row["feature"], row["weight"]) for row in found]
     intercept = 0.0
     coef = {}
     for feature, weight in rows:

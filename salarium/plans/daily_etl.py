@@ -14,6 +14,8 @@ never swallowed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ from salarium.operators.cleaning import (
     salary_is_complete,
 )
 from salarium.operators.summary import salary_summary
+from salarium.sources.tables import PREDICTION_LOG, SALARY_RECORDS
 
 ALL_DATA = "all_data"
 SUMMARY = "summary"
@@ -81,3 +84,15 @@ def run_daily_etl(salaries: DataFrame, log: DataFrame, out_dir: str) -> DataFram
         raise EmptyInputError("prediction log is empty")
     clean_predictions(log).write.mode("overwrite").parquet(paths[PREDICTIONS])
     return spark.read.parquet(paths[SUMMARY])
+
+
+def write_snapshot(spark: SparkSession, snapshot: str, read: Callable[[str], DataFrame], out_dir: str) -> str:
+    """Write one snapshot from its own source table, which ``read`` gives by name; return its path."""
+    path = snapshot_paths(out_dir)[snapshot]
+    if snapshot == PREDICTIONS:
+        rows = clean_predictions(read(PREDICTION_LOG))
+    else:
+        rows = clean_salaries(read(SALARY_RECORDS))
+        rows = salary_summary(rows) if snapshot == SUMMARY else rows
+    rows.write.mode("overwrite").parquet(path)
+    return path

@@ -5,32 +5,24 @@ prediction log with their raw values (not the normalised features) and the
 score.  Results are written once and the log append is derived from the
 written results, so the request parsing runs a single time.
 
-The log is a Parquet folder partitioned by ``ingest_batch``: every run (or
-stream micro-batch) appends by writing its own partition with overwrite, so
-a retried run replaces its rows instead of logging them twice.
+The log is a folder of Parquet files.  Every run or stream micro-batch appends
+by writing a folder of its own with overwrite, so a retried run replaces its
+rows instead of logging them twice, and rows that others logged stay.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salarium.operators.features import request_features
 from salarium.operators.model import score
 from salarium.operators.validation import request_error, stored_value
-from salarium.plans.storage import path_exists
 from salarium.schemas import PREDICTION_LOG_SCHEMA, REQUEST_FIELDS
 from salarium.sources.requests import parse_requests
 
-LOG_COLUMNS = PREDICTION_LOG_SCHEMA.fieldNames()
-LOG_BATCH_COLUMN = "ingest_batch"
-LOG_TABLE_SCHEMA = T.StructType(
-    PREDICTION_LOG_SCHEMA.fields + [T.StructField(LOG_BATCH_COLUMN, T.LongType())]
-)
-
 
 def score_requests(
     requests: DataFrame, encoders: DataFrame, countries: DataFrame, weights: DataFrame
@@ -62,26 +54,18 @@ def log_rows(results: DataFrame, with_request_id: bool = False) -> DataFrame:
     return results.filter(F.col("error").isNull()).select(*cols)
 
 
-def ensure_log(spark: SparkSession, log_dir: str) -> None:
-    """Create an empty prediction log when none exists; existing rows are kept."""
-    if not path_exists(spark, log_dir):
-        spark.createDataFrame([], LOG_TABLE_SCHEMA).write.partitionBy(LOG_BATCH_COLUMN).mode(
-            "append"
-        ).parquet(log_dir)
-
-
-def append_log(results: DataFrame, log_dir: str, run_id: int) -> None:
+def append_log(results: DataFrame, log_dir: str, run_id: int | str) -> None:
     """Append the valid requests of one run (idempotent for the same ``run_id``).
 
-    Writing the run's partition creates the log when it is absent, also when
+    Writing the run's folder creates the log when it is absent, also when
     the run has no valid request.
     """
-    log_rows(results).write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/{LOG_BATCH_COLUMN}={run_id}")
+    log_rows(results).write.mode("overwrite").parquet(f"{log_dir.rstrip('/')}/ingest_run={run_id}")
 
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """All logged predictions, in the log's columns."""
-    return spark.read.schema(LOG_TABLE_SCHEMA).parquet(log_dir).select(*LOG_COLUMNS)
+    """All logged predictions, whoever stored them, in the log's columns."""
+    return spark.read.schema(PREDICTION_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(log_dir)
 
 
 def run_prediction_service(
@@ -91,15 +75,15 @@ def run_prediction_service(
     weights: DataFrame,
     results_dir: str,
     log_dir: str,
-    run_id: int | None = None,
+    run_id: int | str | None = None,
 ) -> DataFrame:
     """Score every request, write results, append valid ones to the log; return results.
 
-    ``run_id`` names this run's log partition; a retry with the same id
-    replaces the partition.  By default it is the start time in milliseconds.
+    ``run_id`` names this run's folder in the log; a retry with the same id
+    replaces it.  By default every run has a new id.
     """
     spark = requests.sparkSession
-    run_id = int(time.time() * 1000) if run_id is None else int(run_id)
+    run_id = uuid.uuid4().hex if run_id is None else run_id
     score_requests(requests, encoders, countries, weights).write.mode("overwrite").parquet(results_dir)
     results = spark.read.parquet(results_dir)
     append_log(results, log_dir, run_id)

@@ -20,3 +20,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def batch_folder(spark: SparkSession, batch_id: int) -> str:
+    """Folder, below a table, of one micro-batch of the running stream.
+
+    A stream keeps its id across restarts from its checkpoint, so a replayed
+    batch finds its own folder again and never another stream's.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    return f"ingest_stream={stream}/ingest_batch={batch_id}"

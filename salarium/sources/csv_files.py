@@ -33,17 +33,23 @@ RECORD_SCHEMA = T.StructType(
 def split_records(text: str):
     """Yield (header, record_no, fields) for every non-blank record of one file.
 
-    CRLF line ends (also inside quoted fields) read as LF.  The first
+    CRLF line ends (also inside quoted fields) read as LF; a lone CR is text.  The first
     non-blank record is the header; record numbers count records, not lines.
     """
     if text is None:
         return
-    reader = csv.reader(io.StringIO(text.replace("\r\n", "\n"), newline=""))
+    text = text.replace("\r\n", "\n")
+    # Python's reader would end a record at a lone CR, so another character stands in for it.
+    stand_in = next(char for char in map(chr, range(0xE000, 0x110000)) if char not in text)
+    # A field may be as long as the file, as after a quote that is never closed.
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
+    reader = csv.reader(io.StringIO(text.replace("\r", stand_in), newline="\n"))
     header = None
     record_no = 0
     for row in reader:
         if not row:
             continue
+        row = [field.replace(stand_in, "\r") for field in row]
         if header is None:
             header = row
             continue

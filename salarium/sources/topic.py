@@ -18,6 +18,11 @@ from pyspark.sql import types as T
 
 from salarium.schemas import MESSAGE_SCHEMA
 
+#: Files and Kafka messages that one micro-batch takes at most, so that a long
+#: backlog is drained in batches that executors can hold.
+FILES_PER_BATCH = 256
+MESSAGES_PER_BATCH = 20_000_000
+
 HEADERS_COLUMN = "msg_headers"
 HEADERS_TYPE = T.ArrayType(
     T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
@@ -47,6 +52,7 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("includeHeaders", "true")
+        .option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH)
     )
     for key, value in options.items():
         reader = reader.option(key, value)
@@ -57,16 +63,14 @@ def read_message_stream(
     spark: SparkSession,
     folder: str,
     file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     with_headers: bool = False,
 ) -> DataFrame:
     """Stream the message files of ``folder`` (optionally only names matching ``file_pattern``)."""
     reader = spark.readStream.schema(MESSAGE_WITH_HEADERS_SCHEMA if with_headers else MESSAGE_SCHEMA)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

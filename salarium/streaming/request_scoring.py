@@ -1,8 +1,8 @@
 """Scoring prediction requests as they arrive on a stream.
 
 Each micro-batch is validated and scored with the batch service's code; the
-results and the log rows of valid requests go into the batch's own
-``ingest_batch=<id>`` folders with overwrite.  With the stream checkpoint
+results and the log rows of valid requests go into folders named by stream and
+batch, with overwrite; what the log held before, or others add, stays.  With the stream checkpoint
 this logs every valid request exactly once, also when a batch is replayed
 after a failure or the stream restarts.
 """
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salarium.plans.prediction_service import log_rows, score_requests
+from salarium.plans.storage import batch_folder
 from salarium.schemas import REQUEST_SCHEMA
-
-BATCH_COLUMN = "ingest_batch"
+from salarium.sources.topic import FILES_PER_BATCH
 
 
 class ScoreRequestBatch:
@@ -28,16 +28,17 @@ class ScoreRequestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         results = score_requests(batch, self.encoders, self.countries, self.weights)
+        own = batch_folder(batch.sparkSession, batch_id)
         results = results.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            results.write.mode("overwrite").parquet(f"{self.results_dir}/{BATCH_COLUMN}={batch_id}")
-            log_rows(results).write.mode("overwrite").parquet(f"{self.log_dir}/{BATCH_COLUMN}={batch_id}")
+            results.write.mode("overwrite").parquet(f"{self.results_dir}/{own}")
+            log_rows(results).write.mode("overwrite").parquet(f"{self.log_dir}/{own}")
         finally:
             results.unpersist()
 
 
 def read_request_stream(spark: SparkSession, folder: str, file_pattern: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)

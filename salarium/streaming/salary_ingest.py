@@ -7,14 +7,12 @@ and reason.  Bad messages never stop the stream.
 Exactly once, across restarts and replays:
 
 * the stream's checkpoint records which source data each batch covered;
-* every batch writes into its own ``ingest_batch=<id>`` folder with
-  overwrite, so a replayed batch replaces its earlier partial output;
+* every batch writes into a folder named by stream and batch, with overwrite,
+  so a replayed batch replaces its earlier partial output and nothing else:
+  rows that the table held before, or that other streams append, stay;
 * redelivered copies of a message (same topic_partition and msg_offset) are
-  removed within the batch and against keys stored by earlier batches.  Each
-  batch records its per-partition offset ranges in a small index beside the
-  table; a new batch reads the key columns of only the earlier batches whose
-  ranges meet its own, by path, so the cost follows the overlap rather than
-  the size of the table.
+  removed within the batch and against all keys stored outside its folder, so
+  a stream that starts again without its checkpoint adds nothing twice.
 
 Optionally each batch also writes partial summary aggregates, from which the
 salary summary over everything ingested so far is merged (see
@@ -23,8 +21,6 @@ salary summary over everything ingested so far is merged (see
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,169 +29,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salarium.operators.cleaning import salary_is_complete
 from salarium.operators.coercion import KEY, coerce_decoded, decode_messages
-from salarium.plans.storage import path_exists
-from salarium.schemas import SALARY_FIELDS
+from salarium.plans.storage import batch_folder, path_exists
+from salarium.schemas import SALARY_FIELDS, SOURCE_SCHEMAS
 from salarium.sources.topic import HEADERS_COLUMN, MESSAGE_SCHEMA
 
-BATCH_COLUMN = "ingest_batch"
-# Key columns of the salary and quarantine tables, read with a fixed schema so
-# no file listing is needed to infer one.
 KEY_SCHEMA = T.StructType(
-    [
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField(BATCH_COLUMN, T.LongType()),
-    ]
-)
-# Above this many topic partitions in one batch, the earlier-key lookup is
-# narrowed by a single global offset bound instead of one range per partition.
-MAX_RANGE_TERMS = 1000
-
-
-# Per-batch offset ranges, kept beside the salary table (Spark readers skip
-# folders starting with "_").  Entries are grouped in buckets of
-# INDEX_BUCKET batches; a full bucket is also written as one compacted file,
-# so a lookup reads one file per full bucket plus the open bucket's entries.
-INDEX_FOLDER = "_batch_index"
-COMPACT_FOLDER = "_batch_index_compact"
-INDEX_BUCKET = 1000
-INDEX_SCHEMA = T.StructType(
-    [
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("lo", T.LongType()),
-        T.StructField("hi", T.LongType()),
-        T.StructField("batch", T.LongType()),
-    ]
+    [T.StructField("topic_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType())]
 )
-# Above this many earlier batches overlapping a new batch, the lookup reads
-# the whole table (with the range filter) instead of batch folders by path.
-MAX_LOOKUP_BATCHES = 1000
 
 
-def _batch_ranges(batch: DataFrame):
-    """(topic_partition, lo, hi) rows of the batch, or None above ``MAX_RANGE_TERMS`` partitions.
+def _earlier_keys(spark: SparkSession, folders: list[str], own: str, batch: DataFrame) -> DataFrame | None:
+    """Keys in ``folders``, outside the batch's ``own`` part, that may repeat messages of this batch.
 
-    Min and max per partition need no dedup of the batch.
+    Only key columns are read, and the batch's lowest and highest offset go to
+    the scan, which skips files and row groups of other offsets.  Rows that no
+    stream stored have no key.
     """
-    stats = (
-        batch.groupBy("topic_partition")
-        .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
-        .limit(MAX_RANGE_TERMS + 1)
-        .collect()
-    )
-    return None if len(stats) > MAX_RANGE_TERMS else stats
-
-
-def _range_filter(stats, lo: str = "msg_offset", hi: str = "msg_offset"):
-    """Rows whose [lo, hi] offsets meet one of the batch's per-partition ranges."""
-    terms = [
-        (F.col("topic_partition") == F.lit(r["topic_partition"]))
-        & (F.col(lo) <= F.lit(r["hi"]))
-        & (F.col(hi) >= F.lit(r["lo"]))
-        for r in stats
-    ]
-    return reduce(lambda a, b: a | b, terms)
-
-
-def _index_paths(spark: SparkSession, index_dir: str, batch_id: int) -> list[str]:
-    """Index files to read for a lookup from ``batch_id``: compacted buckets, else raw ones."""
-    root = index_dir.rsplit("/", 1)[0]
-    compact = f"{root}/{COMPACT_FOLDER}"
-    last = batch_id // INDEX_BUCKET
-    paths = []
-    for bucket in range(last + 1):
-        done = f"{compact}/bucket={bucket}"
-        raw = f"{index_dir}/bucket={bucket}"
-        if bucket < last and path_exists(spark, done):
-            paths.append(done)
-        elif path_exists(spark, raw):
-            paths.append(raw)
-    return paths
-
-
-def _read_index(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
-
-
-def _overlapping_batches(spark: SparkSession, index_dir: str, batch_id: int, stats) -> list | None:
-    """Earlier batch ids whose offset ranges meet the batch's; None when the index can't tell."""
-    if stats is None or not path_exists(spark, index_dir):
-        return None
-    paths = _index_paths(spark, index_dir, batch_id)
-    if not paths:
+    found = [folder for folder in folders if path_exists(spark, folder)]
+    bounds = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first() if found else (None, None)
+    if bounds[0] is None:
         return None
-    index = _read_index(spark, paths)
-    # An entry without a topic partition covers a whole batch that had too
-    # many partitions to index one by one.
-    meets = F.col("topic_partition").isNull() | _range_filter(stats, "lo", "hi")
-    hits = (
-        index.filter((F.col("batch") < F.lit(batch_id)) & meets)
-        .select("batch")
-        .distinct()
-        .limit(MAX_LOOKUP_BATCHES + 1)
-        .collect()
-    )
-    if len(hits) > MAX_LOOKUP_BATCHES:
-        return None
-    return sorted(r["batch"] for r in hits)
-
-
-def _earlier_keys(spark: SparkSession, folders: list[str], index_dir: str, batch_id: int,
-                  batch: DataFrame) -> DataFrame | None:
-    """Keys stored by batches before ``batch_id`` that may repeat messages of this batch.
-
-    Uses the range index to read only the folders of overlapping earlier
-    batches; without a usable index it reads the key columns of the whole
-    tables, narrowed by the batch's offset ranges.  Returns None when nothing
-    earlier can match.
-    """
-    stored = [f for f in folders if path_exists(spark, f)]
-    if not stored:
-        return None
-    stats = _batch_ranges(batch)
-    if stats == []:
-        return None
-    overlapping = _overlapping_batches(spark, index_dir, batch_id, stats)
-    key_cols = [F.col(c) for c in KEY]
-    if overlapping is not None:
-        paths = [f"{folder}/{BATCH_COLUMN}={i}" for folder in stored for i in overlapping]
-        paths = [p for p in paths if path_exists(spark, p)]
-        if not paths:
-            return None
-        keys = spark.read.schema(KEY_SCHEMA).parquet(*paths).select(*key_cols)
-        return keys.filter(_range_filter(stats))
-    frames = []
-    for folder in stored:
-        keys = spark.read.schema(KEY_SCHEMA).parquet(folder)
-        keys = keys.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
-        if stats is not None:
-            keys = keys.filter(_range_filter(stats))
-        else:
-            low = batch.agg(F.min("msg_offset")).first()[0]
-            keys = keys.filter(F.col("msg_offset") >= F.lit(low))
-        frames.append(keys.select(*key_cols))
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def _write_index(spark: SparkSession, index_dir: str, batch_id: int, stored: DataFrame) -> None:
-    """Record the offset ranges of the messages this batch stored (table and quarantine).
-
-    The batch that fills a bucket also writes the bucket's compacted file.
-    """
-    stats = _batch_ranges(stored)
-    if stats is None:
-        rows = [(None, None, None, batch_id)]
-    else:
-        rows = [(r["topic_partition"], r["lo"], r["hi"], batch_id) for r in stats]
-    bucket = batch_id // INDEX_BUCKET
-    spark.createDataFrame(rows, INDEX_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{index_dir}/bucket={bucket}/batch={batch_id}"
-    )
-    if (batch_id + 1) % INDEX_BUCKET == 0:
-        root = index_dir.rsplit("/", 1)[0]
-        _read_index(spark, [f"{index_dir}/bucket={bucket}"]).coalesce(1).write.mode("overwrite").parquet(
-            f"{root}/{COMPACT_FOLDER}/bucket={bucket}"
-        )
+    keys = spark.read.schema(KEY_SCHEMA).option("recursiveFileLookup", "true").parquet(*found)
+    return keys.where(
+        F.col("msg_offset").between(*bounds) & ~F.col("_metadata.file_path").contains(f"/{own}/")
+    ).select(*KEY)
 
 
 def summary_partials(accepted: DataFrame) -> DataFrame:
@@ -250,24 +107,22 @@ class SalaryIngestBatch:
         distinct = self._with_headers(batch.select(*cols).distinct())
         extra = ["msg_ts", "msg_value", *self.header_columns]
         coerced = coerce_decoded(decode_messages(distinct, extra), extra)
-        index_dir = f"{self.table_dir}/{INDEX_FOLDER}"
-        earlier = _earlier_keys(spark, [self.table_dir, self.quarantine_dir], index_dir, batch_id, batch)
+        own = batch_folder(spark, batch_id)
+        earlier = _earlier_keys(spark, [self.table_dir, self.quarantine_dir], own, batch)
         fresh = coerced if earlier is None else coerced.join(earlier, KEY, "left_anti")
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             accepted = fresh.filter(F.col("accepted"))
             accepted.select(*KEY, *self.header_columns, *SALARY_FIELDS).write.mode("overwrite").parquet(
-                f"{self.table_dir}/{BATCH_COLUMN}={batch_id}"
+                f"{self.table_dir}/{own}"
             )
             fresh.filter(~F.col("accepted")).select(
                 *KEY, "msg_ts", F.col("msg_value").alias("raw_value"), "reject_reason"
-            ).write.mode("overwrite").parquet(f"{self.quarantine_dir}/{BATCH_COLUMN}={batch_id}")
+            ).write.mode("overwrite").parquet(f"{self.quarantine_dir}/{own}")
             if self.partials_dir:
                 summary_partials(accepted).write.mode("overwrite").parquet(
-                    f"{self.partials_dir}/{BATCH_COLUMN}={batch_id}"
+                    f"{self.partials_dir}/{own}"
                 )
-            # Written last: a batch is indexed only once its rows are stored.
-            _write_index(spark, index_dir, batch_id, fresh)
         finally:
             fresh.unpersist()
 
@@ -293,7 +148,12 @@ def start_salary_ingest(
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested salary rows (without the batch column)."""
-    df = spark.read.parquet(table_dir)
-    return df.drop(BATCH_COLUMN)
+def read_ingested(spark: SparkSession, table_dir: str, header_columns: list[str] | None = None) -> DataFrame:
+    """All rows of a salary table that streams append to, also those it held before.
+
+    Message keys and ``header_columns`` are null in rows that no stream stored.
+    """
+    types = {field.name: field for field in SOURCE_SCHEMAS["salary_records"].fields}
+    headers = [T.StructField(name, T.StringType()) for name in header_columns or []]
+    schema = T.StructType([*KEY_SCHEMA.fields, *headers, *(types[name] for name in SALARY_FIELDS)])
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_dir)

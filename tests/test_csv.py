@@ -103,3 +103,14 @@ def test_publish_appends_with_fresh_offsets(spark, tmp_dir):
     assert topic.count() == 100
     assert topic.select("topic_partition", "msg_offset").distinct().count() == 100
     assert topic.filter("msg_key IS NOT NULL").count() == 0
+
+
+def test_long_fields_open_quotes_and_lone_carriage_returns():
+    from salarium.sources.csv_files import split_records
+
+    long = "x" * 200_000
+    text = f'a,b\n{long},1\ntwo\rparts,2\n"never closed,3\n' + "y" * 150_000
+    rows = [row for _, _, row in split_records(text)]
+    assert rows[0] == [long, "1"]
+    assert rows[1] == ["two\rparts", "2"]
+    assert len(rows) == 3 and rows[2][0].startswith("never closed,3\ny")

@@ -86,12 +86,9 @@ def test_label_encode_unseen_is_minus_one(spark):
     assert out == [(3, 10, "FT"), (-1, -1, "PT"), (-1, -1, None)]
 
 
-def test_label_encode_large_dimension_uses_join(spark, monkeypatch):
-    from salarium.functions import categories
-
-    monkeypatch.setattr(categories, "LITERAL_LOOKUP_LIMIT", 1)
+def test_label_encode_takes_the_smallest_code_of_a_repeated_value(spark):
     enc = spark.createDataFrame(
-        [("company_size", "L", 0), ("company_size", "M", 1), ("company_size", "S", 2)],
+        [("company_size", "L", 0), ("company_size", "M", 1), ("company_size", "M", 2)],
         "column_name string, value string, code int",
     )
     df = spark.createDataFrame([("M",), ("XL",), (None,), ("M",)], "company_size string")

@@ -84,7 +84,7 @@ def _brute_reason(raw):
                 return f"bad_value:{f}"
         elif f in ("salary", "salary_in_usd"):
             number = re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t)
-            special = re.fullmatch(r"(?i)(nan|[+-]?infinity)", t)
+            special = re.fullmatch(r"(?i)(nan|-?infinity)", t)
             if not (number or special):
                 return f"bad_value:{f}"
     return None

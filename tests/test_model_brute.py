@@ -139,7 +139,7 @@ def test_csv_end_to_end_matches_parse_then_type(spark, odd):
                     typed[f] = int(t) if ok else None
                 elif f in ("salary", "salary_in_usd") and v is not None:
                     good = re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t) or re.fullmatch(
-                        r"(?i)(nan|[+-]?infinity)", t)
+                        r"(?i)(nan|-?infinity)", t)
                     ok = ok and bool(good)
                     typed[f] = float(t) if good else None
                 else:

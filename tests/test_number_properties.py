@@ -29,7 +29,7 @@ def _py_int(t):
 def _py_double(t):
     t = t.strip(" ")
     if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t) or re.fullmatch(
-        r"(?i)(nan|[+-]?infinity)", t
+        r"(?i)(nan|-?infinity)", t
     ):
         return float(t)
     return None
@@ -66,3 +66,20 @@ def test_grammars_match_python(spark, texts):
         expected_cat = next((n for lo, hi, n in ((-1, 0, "Onsite"), (0, 50, "Hybrid"), (50, 100, "Remote"))
                              if lo < ratio <= hi), None)
         assert r.cat == expected_cat, t
+
+
+def test_line_breaks_and_signed_infinity_are_no_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from salarium.functions.numbers import parse_double, parse_int
+
+    rows = spark.createDataFrame([("2024\n",), ("5.0\n",), ("+Infinity",), ("-Infinity",), (" 7 ",)], "t string")
+    got = rows.select(parse_int(F.col("t")), parse_double(F.col("t"))).collect()
+    assert [tuple(row) for row in got] == [(None, None), (None, None), (None, None), (None, float("-inf")), (7, 7.0)]
+
+
+def test_salaries_beyond_bigint_are_dropped(spark):
+    from salarium.operators.cleaning import USD_FITS_BIGINT
+
+    rows = spark.createDataFrame([(2.0**63,), (-(2.0**63),), (float("inf"),), (1.5,)], "salary_in_usd double")
+    assert [row[0] for row in rows.where(USD_FITS_BIGINT).collect()] == [-(2.0**63), 1.5]

@@ -16,7 +16,6 @@ def test_salary_features_stay_in_the_jvm(spark, sf001):
     for job in (jobs.featurize_salary_records, jobs.score_salary_records, jobs.salary_by_residence_country):
         plan = _plan(job(spark, sf001))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, job.__name__
-        assert "Join" not in plan, job.__name__
 
 
 def test_request_body_is_decoded_once(spark, sf001):

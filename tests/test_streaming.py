@@ -159,48 +159,48 @@ def test_batch_replay_and_redelivery_store_each_message_once(spark, tmp_dir):
     assert read_ingested(spark, f"{tmp_dir}/t").count() == 7
 
 
-def test_many_partition_batches_still_store_each_message_once(spark, tmp_dir, monkeypatch):
+def _message(spark, offset, title="T", partition=0):
     import json
 
     from salarium.sources.topic import kafka_messages
-    from salarium.streaming import salary_ingest
-    from salarium.streaming.salary_ingest import SalaryIngestBatch
 
-    # With a limit of one range per batch, every batch takes the catch-all paths.
-    monkeypatch.setattr(salary_ingest, "MAX_RANGE_TERMS", 1)
-    good = {f: "1" for f in SALARY_FIELDS}
-    batch0 = kafka_messages(_kafka_rows(spark, [(i, json.dumps(good).encode()) for i in range(6)]))
-    writer = SalaryIngestBatch(f"{tmp_dir}/t", f"{tmp_dir}/q")
-    writer(batch0, 0)
-    writer(batch0.filter("msg_offset IN (0, 4)"), 1)
-    later = kafka_messages(_kafka_rows(spark, [(i, json.dumps(good).encode()) for i in range(3)], start=50))
-    writer(later, 2)
-    writer(batch0, 3)
-    table = read_ingested(spark, f"{tmp_dir}/t")
-    assert table.count() == 9
-    assert table.select("topic_partition", "msg_offset").distinct().count() == 9
+    payload = json.dumps({f: "1" for f in SALARY_FIELDS} | {"job_title": title}).encode()
+    return kafka_messages(_kafka_rows(spark, [(partition, payload)], start=offset))
 
 
-def test_compacted_index_buckets_still_find_earlier_copies(spark, tmp_dir, monkeypatch):
-    import json
-    import os
+def test_ingest_keeps_the_rows_of_a_standing_table(spark, odd, tmp_dir):
+    before = read_table(spark, odd, "salary_records")
+    before.write.parquet(f"{tmp_dir}/t")
+    landing = f"{tmp_dir}/landing"
+    messages = read_table(spark, odd, "salary_messages")
+    messages.repartition(3).write.parquet(landing)
+    accepted = accepted_rows(coerce_distinct(messages)).count()
+    # Each run has a new checkpoint, so the second one reads everything again.
+    for checkpoint in ("c1", "c2"):
+        stream = read_message_stream(spark, landing, max_files_per_trigger=1)
+        start_salary_ingest(stream, f"{tmp_dir}/t", f"{tmp_dir}/q", f"{tmp_dir}/{checkpoint}").awaitTermination()
+        assert read_ingested(spark, f"{tmp_dir}/t").count() == before.count() + accepted
 
-    from salarium.sources.topic import kafka_messages
-    from salarium.streaming import salary_ingest
-    from salarium.streaming.salary_ingest import SalaryIngestBatch
 
-    monkeypatch.setattr(salary_ingest, "INDEX_BUCKET", 2)
-    good = {f: "1" for f in SALARY_FIELDS}
-    writer = SalaryIngestBatch(f"{tmp_dir}/t", f"{tmp_dir}/q")
-    for b in range(5):
-        rows = [(i, json.dumps(dict(good, job_title=f"B{b}")).encode()) for i in range(3)]
-        writer(kafka_messages(_kafka_rows(spark, rows, start=10 * b)), b)
-    assert sorted(os.listdir(f"{tmp_dir}/t/_batch_index_compact")) == ["bucket=0", "bucket=1"]
-    # Copies of batch 0 and batch 3 messages arrive in batch 5.
-    copies = [(i, json.dumps(dict(good, job_title="B0")).encode()) for i in range(3)]
-    replay = kafka_messages(_kafka_rows(spark, copies, start=0)).unionByName(
-        kafka_messages(_kafka_rows(spark, copies, start=30)))
-    writer(replay, 5)
-    table = read_ingested(spark, f"{tmp_dir}/t")
-    assert table.count() == 15
-    assert table.select("topic_partition", "msg_offset").distinct().count() == 15
+def test_two_streams_append_to_one_table(spark, tmp_dir):
+    for name, offset in (("a", 0), ("b", 100)):
+        _message(spark, offset, name).write.parquet(f"{tmp_dir}/{name}")
+        stream = read_message_stream(spark, f"{tmp_dir}/{name}")
+        start_salary_ingest(stream, f"{tmp_dir}/t", f"{tmp_dir}/q", f"{tmp_dir}/c{name}").awaitTermination()
+    assert {row["job_title"] for row in read_ingested(spark, f"{tmp_dir}/t").collect()} == {"a", "b"}
+
+
+def test_prediction_log_keeps_standing_rows(spark, odd, tmp_dir):
+    from salarium.plans.prediction_service import read_log
+    from salarium.streaming.request_scoring import read_request_stream, start_request_scoring
+
+    before = read_table(spark, odd, "prediction_log")
+    before.write.parquet(f"{tmp_dir}/log")
+    read_table(spark, odd, "prediction_requests").write.parquet(f"{tmp_dir}/requests")
+    dims = [read_table(spark, odd, name) for name in ("label_encoders", "country_codes", "model_weights")]
+    counts = []
+    for run in ("1", "2"):
+        stream = read_request_stream(spark, f"{tmp_dir}/requests")
+        start_request_scoring(stream, *dims, f"{tmp_dir}/r{run}", f"{tmp_dir}/log", f"{tmp_dir}/c{run}").awaitTermination()
+        counts.append(read_log(spark, f"{tmp_dir}/log").count() - before.count())
+    assert counts[0] > 0 and counts[1] == 2 * counts[0]
