@@ -19,7 +19,7 @@ import numpy as np
 VOCABULARY = "word_bpe_49k.json"
 
 #: Words a worker remembers before it starts afresh.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 350_000
 
 #: Letters, then the rest from an ASCII sign or digit on.  A piece always ends
 #: there; other characters may combine with the letter before them.
@@ -55,25 +55,25 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
+        self.pieces: dict[str, bytes] = {}
+        self._forget_words()
 
-    def _forget(self) -> None:
+    def _forget_words(self) -> None:
         self.words = _Numbers()
-        self.pieces: dict[str, np.ndarray] = {}
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """Each piece's ids; one call serves all if every piece proves to be a single word."""
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Each piece's ids, of four bytes each; one call serves all if every piece proves to be a single word."""
         ids = np.array(self.tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(pieces):
             # Every piece ends at least one word, so each ends exactly one.
             bounds = [0, *ends.tolist()]
-            return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+            return [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
         each = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(piece.ids, np.uint32) for piece in each]
+        return [np.array(piece.ids, np.uint32).tobytes() for piece in each]
 
     def _learn(self, words: list[str]) -> None:
         """Store the ids of new words, which share most of their pieces with other words."""
@@ -95,16 +95,16 @@ class Encoder:
             if group:
                 self.pieces.update(zip(group, self._encode_pieces(group)))
         encoded = [self.pieces[piece] for part in parts for piece in part]
-        ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4
         word_ends = ends[np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) - 1]
         self.starts = np.concatenate([self.starts, len(self.ids) + np.r_[0, word_ends[:-1]]])
         self.sizes = np.concatenate([self.sizes, np.diff(np.r_[0, word_ends])])
-        self.ids = np.concatenate([self.ids, *encoded])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and how many ids each text has."""
         if len(self.words) > MEMO_WORDS:
-            self._forget()
+            self._forget_words()
         # A special token that a text spells out has an id of its own and is left whole.
         split = [[text] if any(token in text for token in self.special) else text.split() for text in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
