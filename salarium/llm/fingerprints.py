@@ -13,15 +13,13 @@ once per worker and held as tables.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from salarium.llm.texts import hashed_words, mix64, shingles, text_slices, uniform, weighted_terms
+from salarium.llm.texts import hashed_words, held, mix64, shingles, text_slices, uniform, weighted_terms
 
 SAMPLES = 64
 SHINGLE_WORDS = 2
@@ -29,7 +27,6 @@ DIMENSION_BITS = 17
 DIMENSIONS = 1 << DIMENSION_BITS
 
 
-@lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per term and slot: r and c ~ Gamma(2, 1) as r and ln c, beta ~ U(0, 1), and the key at weight 1."""
     cells = np.arange(DIMENSIONS * SAMPLES, dtype=np.uint64)
@@ -47,7 +44,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 def signatures(texts: list[str]) -> np.ndarray:
     """One row of ``SAMPLES`` 16-bit codes per text; a text without words has all zeros."""
-    r, log_c, beta, at_one = _tables()
+    r, log_c, beta, at_one = held(_tables)
     values, owner = shingles(*hashed_words(texts), SHINGLE_WORDS)
     terms, owner, weights = weighted_terms(values >> np.uint64(64 - DIMENSION_BITS), owner, DIMENSION_BITS)
     terms = terms.astype(np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
 
 from salarium.llm.components import connected_components
 from salarium.llm.storage import stored
-from salarium.llm.texts import hashed_words, mix64, shingles, text_slices, uniform, weighted_terms
+from salarium.llm.texts import hashed_words, held, mix64, shingles, text_slices, uniform, weighted_terms
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -71,6 +71,8 @@ def signatures(texts: list[str]) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(LongType()))
 def _bands(column: pa.Array) -> pa.Array:
+    # Comparing texts takes the memory that a tokenizer's or another job's tables may still hold.
+    held.cache_clear()
     rows = []
     for part in text_slices(column):
         registers = signatures(part).reshape(len(part), BANDS, BAND_REGISTERS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +19,16 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+@lru_cache(maxsize=1)
+def held(make: Callable, *arguments):
+    """``make(*arguments)``, which a worker keeps for its next tasks.
+
+    Workers outlive jobs, so each holds one such large object at most: asking
+    for another, or ``held.cache_clear()``, frees it.
+    """
+    return make(*arguments)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_CHARS) -> Iterator[list[str]]:
     """The column's texts in order, in lists of about ``limit`` characters; null becomes ''."""
     if not len(column):

@@ -10,11 +10,12 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
+from salarium.llm.texts import held
+
 #: Tokenizer file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
 
@@ -119,7 +120,6 @@ class Encoder:
         return ids, np.diff(np.r_[0, np.r_[0, ends][np.cumsum(counts)]])
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file."""
-    return Encoder(path)
+    return held(Encoder, path)
