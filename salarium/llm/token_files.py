@@ -12,7 +12,6 @@ that Spark writes to can hold.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salarium.llm.ordering import shuffle_partitions
+from salarium.llm.storage import stored
 from salarium.llm.texts import text_slices
 from salarium.llm.tokens import encoder
 
@@ -112,30 +112,43 @@ class Coder:
         return out
 
 
-def _encoded(batch: pa.RecordBatch, vocabulary: str, end: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Document ids, token ids and token counts, slice by slice, with ``end`` after each document."""
-    done = 0
-    for part in text_slices(batch.column("text")):
-        ids, counts = encoder(vocabulary).encode(part)
-        documents = batch.column("doc_id").slice(done, len(part)).to_pylist()
-        done += len(part)
-        yield documents, np.insert(ids, np.cumsum(counts), end).astype(np.uint32), counts + 1
+def _tokenized(documents: DataFrame, vocabulary: str, end: int) -> DataFrame:
+    """(doc_id, ids) of every document, with ``end`` after its tokens, as little-endian unsigned 32-bit numbers."""
+
+    def encoded(batches):
+        for batch in batches:
+            done = 0
+            for part in text_slices(batch.column("text")):
+                ids, counts = encoder(vocabulary).encode(part)
+                code = np.insert(ids, np.cumsum(counts), end).astype("<u4").tobytes()
+                bounds = 4 * np.cumsum(np.r_[0, counts + 1])
+                texts = [code[start:until] for start, until in zip(bounds, bounds[1:])]
+                names = batch.column("doc_id").slice(done, len(part))
+                done += len(part)
+                yield pa.RecordBatch.from_arrays([names, pa.array(texts, pa.binary())], ["doc_id", "ids"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary")
+
+
+def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all documents in a row, and how many each has."""
+    texts = batch.column("ids").to_pylist()
+    return np.frombuffer(b"".join(texts), "<u4"), np.fromiter(map(len, texts), np.int64, len(texts)) // 4
 
 
-def count_tokens(documents: DataFrame, vocabulary: str, end: int) -> np.ndarray:
-    """How often each id occurs in the corpus; as many numbers as the vocabulary has ids."""
+def count_tokens(tokens: DataFrame) -> np.ndarray:
+    """How often each id occurs in the corpus, up to the highest id."""
 
     def counted(batches):
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for _, ids, _ in _encoded(batch, vocabulary, end):
-                own = np.bincount(ids, minlength=len(counts))
-                own[: len(counts)] += counts
-                counts = own
+            own = np.bincount(_ids_of(batch)[0], minlength=len(counts))
+            own[: len(counts)] += counts
+            counts = own
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], ["id", "n"])
 
-    table = documents.select("doc_id", "text").mapInArrow(counted, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    table = tokens.select("ids").mapInArrow(counted, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(table.column("id").to_numpy(), table.column("n").to_numpy()).astype(np.int64) if table.num_rows else np.zeros(1, np.int64)
 
 
@@ -144,9 +157,11 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end: int
 
     ``path`` gets two tables: ``frequencies``, and ``blocks``, whose files follow
     each other in order.  A null text counts as empty: only its end token is written.
+    Texts are tokenized once, into a table that counting and coding both read.
     """
     spark = documents.sparkSession
-    coder = Coder(scaled_frequencies(count_tokens(documents, vocabulary, end)))
+    tokens = stored(_tokenized(documents, vocabulary, end), "tokens")
+    coder = Coder(scaled_frequencies(count_tokens(tokens)))
     spark.createDataFrame([(coder.frequencies.tolist(),)], "frequencies array<long>").write.parquet(f"{path}/frequencies")
 
     def blocks(batches):
@@ -163,26 +178,27 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end: int
             return pa.RecordBatch.from_pylist([row], schema=_BLOCK)
 
         for batch in batches:
-            for documents, ids, counts in _encoded(batch, vocabulary, end):
-                shard = (documents[0] if documents[0] is not None else -(1 << 63)) if shard is None else shard
-                at = 0
-                for document, bound, count in zip(documents, np.cumsum(counts).tolist(), counts.tolist()):
-                    names.append(document)
-                    sizes.append(count)
-                    held += count
-                    if held >= BLOCK_TOKENS:
-                        parts.append(ids[at:bound])
-                        yield block()
-                        number, start, at = number + 1, start + held, bound
-                        names, parts, sizes, held = [], [], [], 0
-                if at < len(ids):
-                    parts.append(ids[at:])
+            documents = batch.column("doc_id").to_pylist()
+            ids, counts = _ids_of(batch)
+            if shard is None and documents:
+                shard = documents[0] if documents[0] is not None else -(1 << 63)
+            at = 0
+            for document, bound, count in zip(documents, np.cumsum(counts).tolist(), counts.tolist()):
+                names.append(document)
+                sizes.append(count)
+                held += count
+                if held >= BLOCK_TOKENS:
+                    parts.append(ids[at:bound])
+                    yield block()
+                    number, start, at = number + 1, start + held, bound
+                    names, parts, sizes, held = [], [], [], 0
+            if at < len(ids):
+                parts.append(ids[at:])
         if names:
             yield block()
 
     (
-        documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(shuffle_partitions(documents), "doc_id")
+        tokens.repartitionByRange(shuffle_partitions(tokens), "doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(blocks, _BLOCK_DDL)
         .write.option("compression", "none")
