@@ -150,7 +150,8 @@ def salary_summary(clean: DataFrame, order_col: str | None = "record_id") -> Dat
     Two phases: a hash aggregate by (level, title, company_size) reduces the
     rows to sums, counts and the smallest order value per size; only those
     partials meet the string-valued ``min_by``, which Spark runs as a sort
-    aggregate.  The sums are of whole numbers, so the means are exact.
+    aggregate.  Salaries are summed as decimals, so their means do not depend
+    on the order of rows, however many there are.
     """
     order = (
         F.coalesce(F.col(order_col), F.lit(2**63 - 1))
@@ -158,13 +159,13 @@ def salary_summary(clean: DataFrame, order_col: str | None = "record_id") -> Dat
         else F.lit(0)
     )
     partial = clean.groupBy("experience_level", "job_title", "company_size").agg(
-        F.sum(F.col("salary_in_usd").cast("double")).alias("usd_sum"),
+        F.sum(F.col("salary_in_usd").cast("decimal(20,0)")).alias("usd_sum"),
         F.sum(F.col("remote_ratio").cast("double")).alias("remote_sum"),
         F.count(F.lit(1)).alias("n"),
         F.min(order).alias("first_order"),
     )
     return partial.groupBy("experience_level", "job_title").agg(
-        (F.sum("usd_sum") / F.sum("n")).alias("average_salary"),
+        (F.sum("usd_sum").cast("double") / F.sum("n")).alias("average_salary"),
         (F.sum("remote_sum") / F.sum("n")).alias("remote_ratio_mean"),
         F.sum("n").cast("bigint").alias("total_jobs"),
         F.min_by("company_size", "first_order").alias("company_size"),

@@ -29,3 +29,12 @@ def test_summary_hash_aggregates_the_rows(spark, sf001):
     scan_side = [line for line in lines if "Aggregate" in line][-1]
     assert "HashAggregate" in scan_side
     assert "ReadSchema: struct<record_id:bigint,work_year:int" in plan
+
+
+def test_summary_mean_is_exact_beyond_double_precision(spark):
+    from salarium.operators.summary import salary_summary
+
+    # Made-up salaries: added up as doubles, the ones would vanish beside 2 ** 60.
+    rows = [(i, "SE", "Analyst", "M", usd, 0.0) for i, usd in enumerate([2**60, *[1] * 98, -(2**60)])]
+    columns = "record_id long, experience_level string, job_title string, company_size string, salary_in_usd long, remote_ratio double"
+    assert salary_summary(spark.createDataFrame(rows, columns).coalesce(1)).first()["average_salary"] == 0.98
