@@ -37,6 +37,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Texts that share a run are compared through it if they are no more than this.
 RARE = 16
 
+#: Each round compares a bucket's texts with so many times more of its central ones than the last.
+ROUND_GROWTH = 16
+
 
 def text_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (text, run of words) pairs with their weights; runs are 32-bit hashes."""
@@ -158,16 +161,24 @@ def _able_to_link(members: DataFrame, sets: DataFrame, rare: DataFrame) -> DataF
     few = rare.groupBy("node").agg(F.count("*").alias("few"))
     sizes = sets.select("node", F.size("runs").alias("size")).join(few, "node", "left")
     sizes = sizes.select("node", "size", (F.col("size") - F.coalesce("few", F.lit(0))).alias("common"))
-    sized = members.select("band", "node", "place").join(sizes, "node")
+    sized = members.select("band", "node", "class", "place").join(sizes, "node")
     smallest = sized.groupBy("band").agg(F.min("size").alias("least"))
     able = sized.join(smallest, "band").where(_fits(F.col("size") + F.col("least"), F.col("common")))
     place = F.row_number().over(Window.partitionBy("band").orderBy("place"))
-    return able.select("band", "node", place.alias("place"), "size", "common")
+    return able.select("band", "node", "class", place.alias("place"), "size", "common")
 
 
-def _joined(linked: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The components after some more pairs are linked."""
-    return connected_components(pairs.unionAll(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+def _central_pairs(members: DataFrame, done: int, upto: int) -> DataFrame:
+    """The pairs (a, b) of texts that can be similar, one of them in places ``done`` + 1 to ``upto`` of their bucket."""
+    central = members.where((F.col("place") > done) & (F.col("place") <= upto)).select(
+        "band", *(F.col(name).alias(f"other_{name}") for name in ("node", "class", "place", "size", "common"))
+    )
+    return (
+        members.join(central, "band")
+        .where((F.col("place") > F.col("other_place")) & (F.col("class") != F.col("other_class")))
+        .where(_fits(F.col("size") + F.col("other_size"), F.least("common", "other_common")))
+        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+    )
 
 
 def _links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,25 +197,19 @@ def _links(buckets: DataFrame, sets: DataFrame) -> DataFrame:
 
     members = stored(_in_open_buckets(buckets, linked, 1), "near_duplicates")
     rare = stored(_rare_runs(members, sets), "near_duplicates")
-    linked = _joined(linked, _verified(_pairs_by_rare_runs(members, sets, rare), sets))
-    buckets = stored(_able_to_link(members, sets, rare), "near_duplicates")
-    done, upto = 0, 8
+    pairs = _pairs_by_rare_runs(members, sets, rare)
+    members = stored(_able_to_link(members, sets, rare), "near_duplicates")
+    upto = ROUND_GROWTH
+    pairs = pairs.unionAll(_central_pairs(members, 0, upto))
     while True:
-        members = stored(_in_open_buckets(buckets, linked, done), "near_duplicates")
-        if members.isEmpty():
+        found = stored(_verified(pairs.distinct(), sets), "near_duplicates")
+        if not found.isEmpty():
+            linked = connected_components(found.unionAll(linked.select("node", "component")))
+            members = stored(_in_open_buckets(members.drop("class"), linked, upto), "near_duplicates")
+        if members.where(F.col("place") > upto + 1).isEmpty():
             return linked
-        central = members.where((F.col("place") > done) & (F.col("place") <= upto)).select(
-            "band", *(F.col(name).alias(f"other_{name}") for name in ("node", "class", "place", "size", "common"))
-        )
-        pairs = (
-            members.join(central, "band")
-            .where((F.col("place") > F.col("other_place")) & (F.col("class") != F.col("other_class")))
-            .where(_fits(F.col("size") + F.col("other_size"), F.least("common", "other_common")))
-            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-            .distinct()
-        )
-        linked = _joined(linked, _verified(pairs, sets))
-        done, upto = upto, upto * 8
+        pairs = _central_pairs(members, upto, upto * ROUND_GROWTH)
+        upto *= ROUND_GROWTH
 
 
 def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
