@@ -22,7 +22,7 @@ from salarium.functions.categories import (
     remote_ratio_number,
     residence_iso3 as iso3_of,
 )
-from salarium.operators import cleaning, coercion, features, model, quality, summary, validation
+from salarium.operators import cleaning, coercion, features, model, quality, resent, summary, validation
 from salarium.plans import daily_etl, prediction_service, warehouse
 from salarium.schemas import SALARY_FIELDS
 from salarium.session import run_dir
@@ -130,6 +130,11 @@ def repeated_salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_records(read_table(spark, data_dir, SALARY_RECORDS))
 
 
+def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned records far outside their job title's interquartile range."""
+    return quality.salary_outliers(_clean(spark, data_dir))
+
+
 def source_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.row_counts(
         {
@@ -282,6 +287,11 @@ def score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _service(spark, data_dir)[1].select("request_id", "predicted_salary", "error")
 
 
+def resent_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose exact body the service had received seconds before."""
+    return resent.resent_requests(read_table(spark, data_dir, PREDICTION_REQUESTS))
+
+
 def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows appended for the valid requests, with their request ids."""
     return prediction_service.log_rows(_service(spark, data_dir)[1], with_request_id=True)

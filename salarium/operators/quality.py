@@ -106,3 +106,38 @@ def row_counts(tables: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of ``salary_outliers``, over the clean views of ``cleaning.with_clean_views``.
+SALARY_OUTLIERS_SQL = """
+SELECT record_id, job_title, salary_in_usd, q1, q3, title_jobs,
+       count(*) OVER (PARTITION BY job_title) AS title_outliers
+FROM clean_salaries JOIN (
+    SELECT job_title, quantile_cont(CAST(salary_in_usd AS DOUBLE), 0.25) AS q1,
+           quantile_cont(CAST(salary_in_usd AS DOUBLE), 0.75) AS q3, count(*) AS title_jobs
+    FROM clean_salaries GROUP BY job_title
+) USING (job_title)
+WHERE salary_in_usd < q1 - 3 * (q3 - q1) OR salary_in_usd > q3 + 3 * (q3 - q1)
+"""
+
+
+def salary_outliers(clean: DataFrame) -> DataFrame:
+    """Cleaned records whose USD salary lies over three interquartile ranges outside their title's quartiles.
+
+    The quartiles are exact, interpolated between neighbours.  Each task counts
+    a title's equal salaries before the shuffle, so a very common title sends
+    its distinct salaries, not its rows.
+    """
+    quartiles = F.percentile("salary_in_usd", F.array(F.lit(0.25), F.lit(0.75)))
+    titles = clean.groupBy("job_title").agg(quartiles.alias("q"), F.count(F.lit(1)).alias("title_jobs"))
+    titles = titles.select("job_title", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"), "title_jobs")
+    reach = 3 * (F.col("q3") - F.col("q1"))
+    outliers = (
+        clean.select("record_id", "job_title", "salary_in_usd")
+        .join(titles, "job_title")
+        .where((F.col("salary_in_usd") < F.col("q1") - reach) | (F.col("salary_in_usd") > F.col("q3") + reach))
+    )
+    counts = outliers.groupBy("job_title").agg(F.count(F.lit(1)).alias("title_outliers"))
+    return outliers.join(counts, "job_title").select(
+        "record_id", "job_title", "salary_in_usd", "q1", "q3", "title_jobs", "title_outliers"
+    )

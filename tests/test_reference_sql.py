@@ -7,9 +7,11 @@ from salarium import jobs
 from salarium.operators.cleaning import CLEAN_PREDICTIONS_SQL, CLEAN_SALARIES_SQL, with_clean_views
 from salarium.operators.quality import (
     REPEATED_SALARY_RECORDS_SQL,
+    SALARY_OUTLIERS_SQL,
     SALARY_QUALITY_REPORT_SQL,
     SOURCE_ROW_COUNT_SQL,
 )
+from salarium.operators.resent import RESENT_REQUESTS_SQL
 from salarium.operators.summary import (
     PREDICTION_DRIFT_BY_GROUP_SQL,
     PREDICTION_SUMMARY_SQL,
@@ -24,7 +26,7 @@ from salarium.operators.summary import (
 )
 from salarium.plans.warehouse import WAREHOUSE_PREDICTIONS_SQL, WAREHOUSE_SALARIES_SQL
 
-TABLES = ["salary_records", "prediction_log", "country_codes"]
+TABLES = ["salary_records", "prediction_log", "country_codes", "prediction_requests"]
 
 CASES = [
     (jobs.clean_salaries, CLEAN_SALARIES_SQL),
@@ -42,6 +44,8 @@ CASES = [
     (jobs.salary_quality_report, SALARY_QUALITY_REPORT_SQL),
     (jobs.load_warehouse_salaries, with_clean_views(WAREHOUSE_SALARIES_SQL)),
     (jobs.load_warehouse_predictions, with_clean_views(WAREHOUSE_PREDICTIONS_SQL)),
+    (jobs.salary_outliers, with_clean_views(SALARY_OUTLIERS_SQL)),
+    (jobs.resent_prediction_requests, RESENT_REQUESTS_SQL),
     (jobs.salary_by_currency, with_clean_views(SALARY_BY_CURRENCY_SQL)),
     (jobs.top_paid_titles, with_clean_views(TOP_PAID_TITLES_SQL)),
     (jobs.salary_trend_by_year, with_clean_views(SALARY_TREND_BY_YEAR_SQL)),
