@@ -35,8 +35,8 @@ _GITHUB = re.compile(r"gh[pousr]_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9]
 _NPM = re.compile(r"npm_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
 _CARD = re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")
 
-#: Every hex digit becomes "h", so that one keyword of 16 of them finds any long hex run.
-_FOLD = str.maketrans(dict.fromkeys("0123456789abcdef", "h"))
+#: Every hex digit, and nothing else, becomes "h", so that one keyword of 16 of them finds any long hex run.
+_FOLD = str.maketrans({**dict.fromkeys("0123456789abcdef", "h"), "h": "g"})
 _HEX_RUN = "h" * _HEX_LENGTH
 _SHORTEST_CARD = "h" * 13
 

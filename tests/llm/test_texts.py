@@ -83,5 +83,11 @@ def test_secrets_and_checksums():
     assert find_secrets("") == []
 
 
+def test_the_letter_h_is_no_hex_digit():
+    # All keys here are made up for the test.
+    assert find_secrets("hahahahahahahahaha") == find_secrets("ahahahahahahahah") == find_secrets("h" + "0a" * 7 + "b") == []
+    assert find_secrets("h" + "0a" * 8) == [(1, 17, "hex")]
+
+
 def test_vocabulary_folder_can_be_named():
     assert vocabulary_path("folder") == os.path.join("folder", "word_bpe_49k.json")
