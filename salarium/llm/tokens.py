@@ -26,6 +26,10 @@ MEMO_WORDS = 350_000
 #: there; other characters may combine with the letter before them.
 _LETTERS_THEN_SIGNS = re.compile(r"([^\W\d_]+)([!-@\[-`{-~].*)", re.DOTALL)
 
+#: White space to Python alone: the tokenizer gives these separators ids of their own.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
@@ -44,6 +48,11 @@ class _Numbers(dict):
         return number
 
 
+def _words(text: str) -> list[str]:
+    """The text's words, as the tokenizer's white space separates them."""
+    return _WORD.findall(text) if any(sign in text for sign in _SEPARATORS) else text.split()
+
+
 class Encoder:
     """Encodes texts with one tokenizer file, without adding special tokens."""
 
@@ -107,7 +116,7 @@ class Encoder:
         if len(self.words) > MEMO_WORDS:
             self._forget_words()
         # A special token that a text spells out has an id of its own and is left whole.
-        split = [[text] if any(token in text for token in self.special) else text.split() for text in texts]
+        split = [[text] if any(token in text for token in self.special) else _words(text) for text in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
         if self.words.new:

@@ -1,6 +1,6 @@
 import pytest
 
-#: Rows made up for the tests: nulls, empty and wordless texts, repeated rows and ids, one long text.
+#: Rows made up for the tests: nulls, empty and wordless texts, repeated rows and ids, a separator sign, one long text.
 ODD = [
     (1, "the quick brown fox jumps over the lazy dog again", "en", "a"),
     (1, "the quick brown fox jumps over the lazy dog again", "en", "a"),
@@ -11,7 +11,7 @@ ODD = [
     (6, "ein kurzer Satz über Äpfel und Öl", "de", "c"),
     (7, "Wort " * 40_000, "de", "c"),
     (8, "naïve café 日本語 <|endoftext|> don't", "fr", "a"),
-    (None, "a document without an id", "en", "a"),
+    (None, "a document\x1cwithout an id", "en", "a"),
 ]
 
 

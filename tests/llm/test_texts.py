@@ -13,6 +13,7 @@ from salarium.llm.token_files import LANES, Coder, scaled_frequencies
 from salarium.llm.tokens import Encoder, vocabulary_path
 
 TEXTS = ["", " ", "a", "a b  a\n", "Don't STOP!! 12,5 é éx", "x<|endoftext|>y z", "ΣΑΣ ß ½² _a_", "###a #"]
+TEXTS += ["one\x1ctwo", "\x1d", " a\x1e\x1f b!\x1c\x1cC é\x1dß\x85x\xa0y\u2028z\x1f"]
 
 
 def test_equal_words_have_equal_hashes():
