@@ -217,7 +217,7 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: s
 
     Texts whose runs of five words have a Jaccard similarity of ``SIMILARITY``
     or more are linked; a text of fewer words is one run.  A class is named by
-    its smallest doc_id.  All texts without words, null included, are one class.
+    its smallest doc_id, or null if it has none.  All texts without words, null included, are one class.
     Equal texts share ``text_id``, a 64-bit hash.  Repeated rows stay.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -237,8 +237,9 @@ def near_duplicate_classes(documents: DataFrame, doc_id: str = "doc_id", text: s
         shared.select("band", "node").join(central.select("node", "met"), "node").select("band", "node", F.row_number().over(order).alias("place")),
         "near_duplicates",
     )
+    chosen = central.select(F.col("doc_id").alias("chosen_id"), F.col("node").alias("chosen_node"))
     sets = stored(
-        source.join(central.select("doc_id", "node"), ["doc_id", "node"], "left_semi")
+        source.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")) & (F.col("node") == F.col("chosen_node")), "left_semi")
         .select("node", _shingle_set("text").alias("runs"))
         .dropDuplicates(["node"]),
         "near_duplicates",

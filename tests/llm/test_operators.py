@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from salarium.llm.components import connected_components
 from salarium.llm.fingerprints import fingerprint, likeness
 from salarium.llm.language import fit_languages, language_of
@@ -63,6 +64,18 @@ def test_near_duplicates_link_edited_copies(spark):
     assert {classes[i] for i in range(20)} == {0} and all(classes[i] == i for i in range(100, 105))
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    words = [f"w{i}" for i in range(300)]
+    text, edited = " ".join(words), " ".join(["edit", *words[1:]])
+    rows = [(None, "a text of its own"), (None, text), (None, edited), (5, "twice"), (5, "twice"), (5, "once"), (6, "once"), (4, "once")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(row["text"] for row in kept if row["text"] not in (text, edited)) == ["a text of its own", "once", "twice"]
+    assert len(kept) == 4 and {row["doc_id"] for row in kept} == {None, 4, 5}
+    found = near_duplicate_classes(spark.createDataFrame([(None, text), (7, edited)], documents.schema))
+    assert [row["class_id"] for row in found.collect()] == [7, 7]
+
+
 def test_targets_share_the_excess():
     sizes = {"a": 100, "b": 100, "c": 1000, None: 100}
     targets = source_targets(sizes)
