@@ -7,7 +7,9 @@ in a register with a probability equal to their probability Jaccard
 similarity.  A run stops as soon as its next arrival is too late for any
 register, so long texts cost little more than one arrival per run.
 
-Bands of registers name the buckets where similar texts meet.  In each bucket
+Bands of registers name the buckets where similar texts meet.  A text that
+repeats runs has a second signature, in which each run weighs the same, so that
+texts with similar sets of runs meet however often they repeat them.  In each bucket
 the texts are compared with its most central ones by the exact Jaccard
 similarity of their runs, until all of a bucket are in one class or all have
 been compared.  Equal texts count as one text throughout.
@@ -49,9 +51,13 @@ def text_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def signatures(texts: list[str]) -> np.ndarray:
     """One row of ``REGISTERS`` run hashes per text; a text without words has all zeros."""
-    terms, owner, weights = text_shingles(texts)
-    first = np.full(len(texts) * REGISTERS, np.inf)
-    winner = np.zeros(len(texts) * REGISTERS, np.uint64)
+    return _first_runs(*text_shingles(texts), len(texts))
+
+
+def _first_runs(terms: np.ndarray, owner: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+    """The run that comes first in each register of each text."""
+    first = np.full(texts * REGISTERS, np.inf)
+    winner = np.zeros(texts * REGISTERS, np.uint64)
     clock = np.zeros(len(terms))
     arrival, together = 0, 1
     while len(terms):
@@ -72,19 +78,36 @@ def signatures(texts: list[str]) -> np.ndarray:
     return winner.reshape(-1, REGISTERS)
 
 
+def _band_keys(signature: np.ndarray) -> np.ndarray:
+    """One number per band of each signature."""
+    registers = signature.reshape(-1, BANDS, BAND_REGISTERS)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), registers.shape[:2]).copy()
+    for at in range(BAND_REGISTERS):
+        keys = mix64(keys ^ registers[:, :, at])
+    return keys.view(np.int64)
+
+
+def text_bands(texts: list[str]) -> list[np.ndarray | None]:
+    """The distinct bands of each text by both of its signatures; None for a text without words."""
+    terms, owner, weights = text_shingles(texts)
+    bands: list[np.ndarray | None] = [None] * len(texts)
+    keys = _band_keys(_first_runs(terms, owner, weights, len(texts)))
+    for text in np.unique(owner):
+        bands[text] = keys[text]
+    # Without repeated runs both signatures are the same.
+    repeating = np.unique(owner[weights > 1])
+    own = np.isin(owner, repeating)
+    even = _first_runs(terms[own], np.searchsorted(repeating, owner[own]), np.ones(own.sum()), len(repeating))
+    for text, more in zip(repeating, _band_keys(even)):
+        bands[text] = np.union1d(bands[text], more)
+    return bands
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _bands(column: pa.Array) -> pa.Array:
     # Comparing texts takes the memory that a tokenizer's or another job's tables may still hold.
     held.cache_clear()
-    rows = []
-    for part in text_slices(column):
-        registers = signatures(part).reshape(len(part), BANDS, BAND_REGISTERS)
-        keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(part), BANDS)).copy()
-        for at in range(BAND_REGISTERS):
-            keys = mix64(keys ^ registers[:, :, at])
-        wordless = ~registers.any(axis=(1, 2))
-        rows += [None if none else row for row, none in zip(keys.view(np.int64), wordless)]
-    return pa.array(rows, pa.list_(pa.int64()))
+    return pa.array([bands for part in text_slices(column) for bands in text_bands(part)], pa.list_(pa.int64()))
 
 
 @F.arrow_udf(ArrayType(IntegerType()))

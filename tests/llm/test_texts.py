@@ -41,6 +41,13 @@ def test_signatures_estimate_similarity(make):
     assert (a == again).all() and not empty.any()
 
 
+def test_similar_texts_meet_however_often_they_repeat_a_passage():
+    for text in range(20):
+        words = [f"w{text}x{at}" for at in range(300)]
+        once, often = near_duplicates.text_bands([" ".join(words), " ".join(words + words[:35] * 30)])
+        assert set(once) & set(often)
+
+
 def test_ids_equal_those_of_the_tokenizer():
     encoder = Encoder(vocabulary_path())
     for _ in range(2):
