@@ -7,8 +7,8 @@ variables that depend on the term and slot alone.  Two texts draw the same
 pair in a slot with a probability equal to the generalised Jaccard similarity
 of their bags, so the share of equal slots estimates it.
 
-Terms are hashed to ``DIMENSIONS`` numbers, whose random variables are computed
-once per worker and held as tables.
+The variables come from a term's full 64-bit hash, so unrelated texts share no
+terms however long they are.  They are drawn for a bounded number of terms at a time.
 """
 
 from __future__ import annotations
@@ -19,54 +19,70 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from salarium.llm.texts import hashed_words, held, mix64, shingles, text_slices, uniform, weighted_terms
+from salarium.llm.texts import hashed_words, mix64, shingles, text_slices
 
 SAMPLES = 64
 SHINGLE_WORDS = 2
-DIMENSION_BITS = 17
-DIMENSIONS = 1 << DIMENSION_BITS
 
-
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and slot: r and c ~ Gamma(2, 1) as r and ln c, beta ~ U(0, 1), and the key at weight 1."""
-    cells = np.arange(DIMENSIONS * SAMPLES, dtype=np.uint64)
-
-    def draw(stream: int) -> np.ndarray:
-        return uniform(mix64(cells * np.uint64(8) + np.uint64(stream)))
-
-    r = -np.log(draw(0) * draw(1))
-    log_c = np.log(-np.log(draw(2) * draw(3)))
-    beta = draw(4)
-    shape = (DIMENSIONS, SAMPLES)
-    at_one = log_c + r * beta - r
-    return tuple(x.astype(np.float32).reshape(shape) for x in (r, log_c, beta, at_one))
+#: Terms whose variables are drawn at a time; they fit a core's cache.
+SLICE_TERMS = 1024
+
+_STREAMS = 5
+_SLOT_KEYS = (mix64(np.arange(_STREAMS * SAMPLES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32).reshape(_STREAMS, SAMPLES, 1)
+
+
+def _draw(terms: np.ndarray, stream: int) -> np.ndarray:
+    """Numbers in (0, 1) for each slot and term."""
+    seeds = (mix64(terms + np.uint64(stream)) >> np.uint64(32)).astype(np.uint32)
+    bits = seeds ^ _SLOT_KEYS[stream]
+    bits *= np.uint32(0x7FEB352D)
+    bits ^= bits >> np.uint32(15)
+    bits *= np.uint32(0x846CA68B)
+    bits >>= np.uint32(9)
+    # 23 bits and a half are exact in single precision, so neither 0 nor 1 can come out.
+    numbers = bits.view(np.int32).astype(np.float32)
+    numbers += np.float32(0.5)
+    numbers *= np.float32(2.0**-23)
+    return numbers
+
+
+def _samples(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key and the level of each slot and term; the term with the smallest key is drawn."""
+    # r and c ~ Gamma(2, 1), beta ~ U(0, 1)
+    r = -np.log(_draw(terms, 0) * _draw(terms, 1))
+    keys = np.log(-np.log(_draw(terms, 2) * _draw(terms, 3)))
+    beta = _draw(terms, 4)
+    levels = np.zeros_like(r)
+    heavy = np.flatnonzero(weights > 1)
+    if len(heavy):
+        log_w = np.log(weights[heavy]).astype(np.float32)
+        levels[:, heavy] = np.floor(log_w / r[:, heavy] + beta[:, heavy])
+    keys -= r * (levels - beta + 1)
+    return keys, levels
 
 
 def signatures(texts: list[str]) -> np.ndarray:
     """One row of ``SAMPLES`` 16-bit codes per text; a text without words has all zeros."""
-    r, log_c, beta, at_one = held(_tables)
     values, owner = shingles(*hashed_words(texts), SHINGLE_WORDS)
-    terms, owner, weights = weighted_terms(values >> np.uint64(64 - DIMENSION_BITS), owner, DIMENSION_BITS)
-    terms = terms.astype(np.int64)
-    starts = np.searchsorted(owner, np.arange(len(texts) + 1))
+    order = np.lexsort((values, owner))
+    values, owner = values[order], owner[order]
+    first = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])][: len(values)])
+    terms, owner, weights = values[first], owner[first], np.diff(np.r_[first, len(values)])
+    lowest = np.full((len(texts), SAMPLES), np.inf, np.float32)
     codes = np.zeros((len(texts), SAMPLES), np.uint64)
     slots = np.arange(SAMPLES)
-    for text, (start, end) in enumerate(zip(starts, starts[1:])):
-        if start == end:
-            continue
-        own = terms[start:end]
-        keys = at_one[own]
-        heavy = np.flatnonzero(weights[start:end] > 1)
-        if len(heavy):
-            log_w = np.log(weights[start:end][heavy]).astype(np.float32)[:, None]
-            own_r, own_beta = r[own[heavy]], beta[own[heavy]]
-            keys[heavy] = log_c[own[heavy]] - own_r * (np.floor(log_w / own_r + own_beta) - own_beta) - own_r
-        best = keys.argmin(axis=0)
-        won = own[best]
-        level = np.floor(np.log(weights[start:end][best]).astype(np.float32) / r[won, slots] + beta[won, slots])
-        codes[text] = won.astype(np.uint64) * np.uint64(1 << 20) + level.astype(np.uint64) + np.uint64(1)
-    used = codes > 0
-    return np.where(used, mix64(codes) & np.uint64(0xFFFF), 0).astype(">u2")
+    for at in range(0, len(terms), SLICE_TERMS):
+        own, owners = terms[at : at + SLICE_TERMS], owner[at : at + SLICE_TERMS]
+        keys, levels = _samples(own, weights[at : at + SLICE_TERMS])
+        starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
+        for start, end in zip(starts, [*starts[1:], len(own)]):
+            text = owners[start]
+            best = start + keys[:, start:end].argmin(axis=1)
+            key = keys[slots, best]
+            won = key < lowest[text]
+            lowest[text][won] = key[won]
+            codes[text][won] = (own[best] ^ mix64(levels[slots, best].astype(np.uint64)))[won]
+    return np.where(np.isfinite(lowest), mix64(codes) & np.uint64(0xFFFF), 0).astype(">u2")
 
 
 @F.arrow_udf(StringType())

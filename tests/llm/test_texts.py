@@ -48,6 +48,11 @@ def test_similar_texts_meet_however_often_they_repeat_a_passage():
         assert set(once) & set(often)
 
 
+def test_unrelated_long_texts_have_unlike_fingerprints():
+    a, b = fingerprints.signatures([" ".join(f"{name}{at}" for at in range(200_000)) for name in "ab"])
+    assert (a == b).mean() < 0.05
+
+
 def test_ids_equal_those_of_the_tokenizer():
     encoder = Encoder(vocabulary_path())
     for _ in range(2):
