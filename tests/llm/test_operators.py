@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, identify_language
 from salarium.llm.components import connected_components
 from salarium.llm.fingerprints import fingerprint, likeness
 from salarium.llm.language import fit_languages, language_of
@@ -131,6 +131,16 @@ def test_models_on_odd_rows(spark, odd_documents, no_documents):
         fit_quality(no_documents, labels.where("quality = 1"))
 
 
+def test_found_languages_replace_wrong_ones(spark):
+    words = {"en": "the quick brown fox jumps over this lazy dog with them", "de": "der schnelle braune Fuchs springt über einen faulen Hund"}
+    draw = np.random.default_rng(2)
+    rows = [(lang, " ".join(draw.choice(text.split(), 30))) for lang, text in words.items() for _ in range(60)]
+    rows += [("en", words["en"])] * 9 + [("de", words["en"]), (None, words["de"]), ("en", "12 !"), ("en", None)]
+    found = identify_language(spark, spark.createDataFrame(rows, "lang string, text string"), "").collect()
+    assert len(found) == 131 and {row["lang"] for row in found if row["text"] == words["en"]} == {"en"}
+    assert {row["lang"] for row in found if row["text"] == words["de"]} == {"de"}
+
+
 def test_search_equals_scoring_every_document(spark, odd_documents, no_documents):
     draw = np.random.default_rng(4)
     texts = {i: " ".join(f"t{w}" for w in draw.zipf(1.4, draw.integers(1, 80)) % 300) for i in range(700)}
