@@ -3,12 +3,13 @@
 A document's strength is a weighted sum of its features.  The weights are
 learned from pairs of a good and a bad document: the logistic loss of the
 difference of their features makes the good one stronger.  The threshold is a
-quantile of the strengths: as large a share falls below it as was marked bad.
+quantile of all labelled documents' strengths: as many fall below it as were marked bad.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from salarium.llm.linear import fit_logistic
+from salarium.llm.storage import stored
 from salarium.llm.texts import text_slices
 
 #: Most labelled documents that training looks at, half good and half bad.
 TRAINING_DOCUMENTS = 6000
 PAIRS = 20_000
 
+#: Parts of a range of strengths that are counted at once to find the threshold.
+RANGE_PARTS = 1000
+
 #: Score of a document that is just as strong as the threshold.
 ACCEPT = 0.7
 
@@ -80,16 +85,45 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
 
 
+def _per_text(function: Callable[[list[str]], np.ndarray], text: Column | str) -> Column:
+    @F.arrow_udf(DoubleType())
+    def values(column: pa.Array) -> pa.Array:
+        parts = [function(part) for part in text_slices(column)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
+
+    return values(text)
+
+
+def value_above(values: DataFrame, below: int) -> float:
+    """A number that exactly ``below`` of the rows' ``value`` are less than, as far as equal values allow.
+
+    ``below`` is more than 0 and less than the number of rows.  Each round counts
+    the parts of a range and goes on in the one that holds the number.
+    """
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        part = F.floor((F.col("value") - low) / (high - low) * RANGE_PARTS)
+        inside = values.where(F.col("value").between(low, high)).groupBy(part.alias("part"))
+        parts = inside.agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect()
+        parts.sort(key=lambda row: row["part"])
+        for row, following in zip(parts, [*parts[1:], None]):
+            if below == row["n"]:
+                return (row["high"] + following["low"]) / 2
+            if below < row["n"]:
+                low, high = row["low"], row["high"]
+                break
+            below -= row["n"]
+    return low
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> QualityModel:
     """Learn from ``labels`` (key, quality 1 or 0) of at most ``TRAINING_DOCUMENTS`` whole documents.
 
-    The sample takes the lowest hashes of the key.  Raises ValueError unless
+    The sample takes the lowest hashes of the key.  All labelled documents
+    count for the threshold.  Raises ValueError unless
     both good and bad documents are labelled.
     """
     labels = labels.select(F.col(key).alias("key"), "quality").where("key is not null and quality in (0, 1)").distinct()
-    shares = {row["quality"]: row["count"] for row in labels.groupBy("quality").count().collect()}
-    if len(shares) < 2:
-        raise ValueError("learning a ranking needs both good and bad documents")
     order = F.xxhash64("key")
     chosen = labels.where("quality = 1").orderBy(order, "key").limit(TRAINING_DOCUMENTS // 2).unionAll(
         labels.where("quality = 0").orderBy(order, "key").limit(TRAINING_DOCUMENTS // 2)
@@ -120,22 +154,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", te
     winners = draw.choice(np.flatnonzero(good), PAIRS)
     losers = draw.choice(np.flatnonzero(~good), PAIRS)
     weights = fit_logistic(rows[winners] - rows[losers], np.ones(PAIRS, np.float32), penalty=1e-5)[:, 0]
-    strengths = rows @ weights
-    # Good and bad documents count by their shares among all labels, not in the sample.
-    weight = np.where(good, shares[1] / good.sum(), shares[0] / (~good).sum())
-    ranked = np.argsort(strengths)
-    below = np.cumsum(weight[ranked]) / weight.sum()
-    cut = int(np.searchsorted(below, shares[0] / (shares[0] + shares[1])))
-    around = strengths[ranked][max(cut - 1, 0) : cut + 2]
-    return QualityModel(weights, float(around.mean()), float(max(strengths.std() / 4, 1e-6)))
+    model = QualityModel(weights, 0.0, float(max((rows @ weights).std() / 4, 1e-6)))
+    # Strengths are joined to the labels rather than texts, which are much larger.
+    strengths = texts.select("key", _per_text(model.strengths, "text").alias("value"))
+    marked = stored(strengths.join(labels, "key").select("value", "quality"), "quality")
+    return replace(model, threshold=value_above(marked, marked.where("quality = 0").count()))
 
 
 def quality_score(model: QualityModel, text: Column | str) -> Column:
     """Quality of a text, 0 to 1; a document is accepted from ``ACCEPT`` on.  Null counts as empty."""
-
-    @F.arrow_udf(DoubleType())
-    def score(column: pa.Array) -> pa.Array:
-        parts = [model.scores(part) for part in text_slices(column)]
-        return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
-
-    return score(text)
+    return _per_text(model.scores, text)

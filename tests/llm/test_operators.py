@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates, identify_language
+from salarium.llm import quality
 from salarium.llm.components import connected_components
 from salarium.llm.fingerprints import fingerprint, likeness
 from salarium.llm.language import fit_languages, language_of
@@ -141,6 +142,15 @@ def test_found_languages_replace_wrong_ones(spark):
     assert {row["lang"] for row in found if row["text"] == words["de"]} == {"de"}
 
 
+def test_all_labels_count_for_the_quality_threshold(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 20)
+    draw = np.random.default_rng(6)
+    texts = [" ".join(f"w{w}" for w in draw.integers(0, 5 + at, 40)) + "!" * int(draw.integers(0, 9)) for at in range(300)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_quality(documents, documents.selectExpr("doc_id", "int(doc_id >= 100) as quality"))
+    assert (model.strengths(texts) < model.threshold).sum() == 100
+
+
 def test_search_equals_scoring_every_document(spark, odd_documents, no_documents):
     draw = np.random.default_rng(4)
     texts = {i: " ".join(f"t{w}" for w in draw.zipf(1.4, draw.integers(1, 80)) % 300) for i in range(700)}
