@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salarium.llm.fingerprints import fingerprint, likeness
 from salarium.llm.language import fit_languages, language_of
+from salarium.llm.main_text import fit_main_text, main_text
 from salarium.llm.mixing import permutation_key, plan_mix, with_copies, word_count
 from salarium.llm.near_duplicates import near_duplicate_classes
 from salarium.llm.ordering import in_ranges_with_next
@@ -137,3 +138,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     queries = documents.where("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search(build_index(documents), queries)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", main_text(fit_main_text(pages), "html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
