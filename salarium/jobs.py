@@ -22,8 +22,17 @@ from salarium.functions.categories import (
     remote_ratio_number,
     residence_iso3 as iso3_of,
 )
-from salarium.operators import cleaning, coercion, features, model, quality, resent, summary, validation
-from salarium.plans import daily_etl, prediction_service, warehouse
+from salarium.operators import cleaning, coercion, currency, features, market, model, quality, resent, summary, validation
+from salarium.plans import (
+    daily_etl,
+    daily_refresh as refresh,
+    incremental_etl,
+    model_store,
+    prediction_service,
+    quarantine,
+    warehouse,
+)
+from salarium.plans.storage import RowCounts
 from salarium.schemas import SALARY_FIELDS
 from salarium.session import run_dir
 from salarium.sources import csv_files, topic
@@ -35,6 +44,7 @@ from salarium.sources.tables import (
     PREDICTION_LOG,
     PREDICTION_REQUESTS,
     SALARY_FILES,
+    SALARY_LOADS,
     SALARY_MESSAGES,
     SALARY_RECORDS,
     read_table,
@@ -154,42 +164,44 @@ def require_nonempty_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- daily run and warehouse ----------------------------------------------------------
 
 
-def _run_etl(spark: SparkSession, data_dir: str, salaries: DataFrame | None = None):
-    out = run_dir(spark, "daily_salary_etl")
-    salaries = salaries if salaries is not None else read_table(spark, data_dir, SALARY_RECORDS)
-    result = daily_etl.run_daily_etl(salaries, read_table(spark, data_dir, PREDICTION_LOG), out)
-    return out, result
-
-
 def daily_salary_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three snapshots; return the summary read back from its snapshot."""
-    return _run_etl(spark, data_dir)[1]
-
-
-def _load(spark: SparkSession, data_dir: str, salaries: DataFrame | None = None):
-    out, _ = _run_etl(spark, data_dir, salaries)
-    salaries = salaries if salaries is not None else read_table(spark, data_dir, SALARY_RECORDS)
-    sources = {
-        warehouse.SALARY_TABLE: salaries,
-        warehouse.SUMMARY_TABLE: cleaning.clean_salaries(salaries),
-        warehouse.PREDICTION_TABLE: read_table(spark, data_dir, PREDICTION_LOG),
-    }
-    wh = f"{out}/warehouse"
-    counts = warehouse.load_warehouse(spark, daily_etl.snapshot_paths(out), wh, sources)
-    return wh, counts
+    salaries, log = read_table(spark, data_dir, SALARY_RECORDS), read_table(spark, data_dir, PREDICTION_LOG)
+    return daily_etl.run_daily_etl(salaries, log, run_dir(spark, "daily_salary_etl"))
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily ETL, refresh the three warehouse tables, report row counts."""
-    return _load(spark, data_dir)[1]
+    out, counts = run_dir(spark, "load_warehouse"), RowCounts()
+    salaries, log = read_table(spark, data_dir, SALARY_RECORDS), read_table(spark, data_dir, PREDICTION_LOG)
+    daily_etl.run_daily_etl(salaries, log, out, counts)
+    return warehouse.load_warehouse(spark, daily_etl.snapshot_paths(out), f"{out}/warehouse", counts)
+
+
+def incremental_salary_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the snapshots from the salary table, then bring them up to date with the rows loaded since."""
+    out = run_dir(spark, "incremental_salary_etl")
+    standing = read_table(spark, data_dir, SALARY_RECORDS).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    incremental_etl.take_loads(standing, out)
+    return incremental_etl.take_loads(read_table(spark, data_dir, SALARY_LOADS), out)
+
+
+def currency_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose implied exchange rate strays from their currency's median, over the table and its later loads."""
+    standing = read_table(spark, data_dir, SALARY_RECORDS).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    rows = standing.unionByName(read_table(spark, data_dir, SALARY_LOADS))
+    return currency.stray_rates(cleaning.clean_salaries(rows))
+
 
+def _load_one(spark: SparkSession, data_dir: str, table: str, name: str | None = None) -> DataFrame:
+    """Refresh one warehouse table from the snapshot it needs, built from that snapshot's own source.
 
-def _load_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Refresh one warehouse table from the snapshot it needs, built from that snapshot's own source."""
+    With ``name`` it is also a catalog table.
+    """
     out = run_dir(spark, "load_warehouse_table")
     snapshot, schema = warehouse.TARGETS[table]
     path = daily_etl.write_snapshot(spark, snapshot, lambda name: read_table(spark, data_dir, name), out)
-    return warehouse.load_table(spark, path, schema, f"{out}/warehouse/{table}")
+    return warehouse.load_table(spark, path, schema, f"{out}/warehouse/{table}", name)
 
 
 def load_warehouse_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +216,13 @@ def load_warehouse_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, warehouse.PREDICTION_TABLE)
 
 
+def prediction_market_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse's salary and prediction tables, and place each prediction among comparable salaries."""
+    for table in (warehouse.SALARY_TABLE, warehouse.PREDICTION_TABLE):
+        _load_one(spark, data_dir, table, table)
+    return market.market_position(spark.table(warehouse.PREDICTION_TABLE), spark.table(warehouse.SALARY_TABLE))
+
+
 # --- request features and scoring ---------------------------------------------------------
 
 
@@ -353,6 +372,13 @@ def train_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train_linear(featurize_salary_records(spark, data_dir))
 
 
+def retrain_salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the stored model and keep the better one, judged on records held out from training."""
+    store = run_dir(spark, "retrain_salary_model")
+    model_store.store_model(read_table(spark, data_dir, MODEL_WEIGHTS), store)
+    return model_store.retrain(featurize_salary_records(spark, data_dir), store)
+
+
 # --- CSV exports and the salary topic ---------------------------------------------------------
 
 
@@ -431,6 +457,13 @@ def ingest_salary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_ingest.read_ingested(spark, f"{out}/salary_table")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, then move messages from the quarantine to the salary table whose numbers can be repaired."""
+    out = run_dir(spark, "replay_quarantine")
+    _ingest_stream(spark, _message_stream(spark, data_dir), out)
+    return quarantine.replay_quarantine(spark, f"{out}/quarantine", f"{out}/salary_table", f"{out}/replay")
+
+
 def streaming_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary summary maintained over the topic stream from per-batch partial aggregates."""
     out = run_dir(spark, "streaming_salary_summary")
@@ -455,16 +488,10 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the refreshed warehouse summary table.
     """
-    out = run_dir(spark, "daily_refresh")
-    _ingest_stream(spark, _message_stream(spark, data_dir), out)
-    existing = read_table(spark, data_dir, SALARY_RECORDS)
-    ingested = salary_ingest.read_ingested(spark, f"{out}/salary_table").select(
-        F.lit(None).cast("bigint").alias("record_id"), *SALARY_FIELDS
-    )
-    salaries = existing.select("record_id", *SALARY_FIELDS).unionByName(ingested)
-    wh, counts = _load(spark, data_dir, salaries)
-    counts.write.mode("overwrite").parquet(f"{out}/refresh_counts")
-    return spark.read.schema(warehouse.WAREHOUSE_SUMMARY_SCHEMA).parquet(f"{wh}/{warehouse.SUMMARY_TABLE}")
+    store = run_dir(spark, "daily_refresh")
+    refresh.open_store(read_table(spark, data_dir, SALARY_RECORDS), store)
+    refresh.run_daily_refresh(_message_stream(spark, data_dir), read_table(spark, data_dir, PREDICTION_LOG), store)
+    return refresh.read_warehouse_table(spark, store, warehouse.SUMMARY_TABLE)
 
 
 def stream_score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,13 @@ def salary_is_complete() -> Column:
 
 
 def clean_salaries(salaries: DataFrame) -> DataFrame:
-    """Complete salary rows in all-data snapshot types; text untouched, repeats kept."""
-    id_col = ["CAST(record_id AS BIGINT) AS record_id"] if "record_id" in salaries.columns else []
-    return salaries.filter(salary_is_complete()).selectExpr(*id_col, *CLEAN_SALARY_EXPRS)
+    """Complete salary rows in all-data snapshot types; text untouched, repeats kept.
+
+    ``record_id`` and ``loaded_at``, where there are any, stay.
+    """
+    ids = {"record_id": "CAST(record_id AS BIGINT) AS record_id", "loaded_at": "loaded_at"}
+    kept = [expression for name, expression in ids.items() if name in salaries.columns]
+    return salaries.filter(salary_is_complete()).selectExpr(*kept, *CLEAN_SALARY_EXPRS)
 
 
 def clean_predictions(log: DataFrame) -> DataFrame:

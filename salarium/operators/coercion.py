@@ -29,7 +29,8 @@ def decode_messages(messages: DataFrame, extra: list[str] | None = None) -> Data
     )
 
 
-def _typed_sql(name: str) -> str:
+def typed_sql(name: str) -> str:
+    """SQL: a field's text in its type of the salary table, NULL if it does not fit."""
     kind = SALARY_TABLE_TYPES[name].typeName()
     if kind == "integer":
         return int_sql(name)
@@ -47,7 +48,7 @@ def coerce_decoded(decoded: DataFrame, extra: list[str] | None = None) -> DataFr
     built in a couple of calls however many columns it has.
     """
     extra = [f"`{c}`" for c in (extra or [])]
-    typed = {f: _typed_sql(f) for f in SALARY_FIELDS}
+    typed = {f: typed_sql(f) for f in SALARY_FIELDS}
     bad = " ".join(
         f"WHEN {f} IS NOT NULL AND ({typed[f]}) IS NULL THEN 'bad_value:{f}'"
         for f in SALARY_FIELDS

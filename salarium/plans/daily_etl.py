@@ -27,6 +27,7 @@ from salarium.operators.cleaning import (
     salary_is_complete,
 )
 from salarium.operators.summary import salary_summary
+from salarium.plans.storage import RowCounts
 from salarium.sources.tables import PREDICTION_LOG, SALARY_RECORDS
 
 ALL_DATA = "all_data"
@@ -67,22 +68,27 @@ def input_checks(salaries: DataFrame, log: DataFrame) -> DataFrame:
     return spark.createDataFrame([(name, n, n > 0) for name, n in rows], schema)
 
 
-def run_daily_etl(salaries: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
-    """Write the three snapshots under ``out_dir``; return the summary read back."""
+def run_daily_etl(salaries: DataFrame, log: DataFrame, out_dir: str, counts: RowCounts | None = None) -> DataFrame:
+    """Write the three snapshots under ``out_dir``; return the summary read back.
+
+    ``counts`` then has the rows of ``salaries``, ``log`` and each snapshot.
+    """
     spark: SparkSession = salaries.sparkSession
+    counts = counts or RowCounts()
     paths = snapshot_paths(out_dir)
-    clean = clean_salaries(salaries)
     # One probe in the usual case: complete rows imply a non-empty table.
-    if clean.isEmpty():
+    if clean_salaries(salaries).isEmpty():
         if salaries.isEmpty():
             raise EmptyInputError("salary table is empty")
         raise EmptyInputError("salary table has no complete row")
-    clean.write.mode("overwrite").parquet(paths[ALL_DATA])
-    written = spark.read.parquet(paths[ALL_DATA])
-    salary_summary(written).write.mode("overwrite").parquet(paths[SUMMARY])
+    clean = clean_salaries(counts.of("salaries", salaries))
+    counts.of(ALL_DATA, clean).write.mode("overwrite").parquet(paths[ALL_DATA])
+    written = spark.read.schema(clean.schema).parquet(paths[ALL_DATA])
+    counts.of(SUMMARY, salary_summary(written)).write.mode("overwrite").parquet(paths[SUMMARY])
     if log.isEmpty():
         raise EmptyInputError("prediction log is empty")
-    clean_predictions(log).write.mode("overwrite").parquet(paths[PREDICTIONS])
+    predictions = clean_predictions(counts.of("log", log))
+    counts.of(PREDICTIONS, predictions).write.mode("overwrite").parquet(paths[PREDICTIONS])
     return spark.read.parquet(paths[SUMMARY])
 
 

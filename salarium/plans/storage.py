@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -22,6 +23,27 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+class RowCounts:
+    """Row counts taken while a job reads or writes the rows, so that no table is scanned again to count it."""
+
+    def __init__(self):
+        self._observed: dict[str, Observation] = {}
+
+    def of(self, name: str, frame: DataFrame) -> DataFrame:
+        """``frame``, whose rows are counted as ``name`` by the next action on it."""
+        self._observed[name] = Observation()
+        return frame.observe(self._observed[name], F.count(F.lit(1)).alias("rows"))
+
+    def __getitem__(self, name: str) -> int:
+        return self._observed[name].get.get("rows", 0)
+
+
 def batch_folder(spark: SparkSession, batch_id: int) -> str:
     """Folder, below a table, of one micro-batch of the running stream.
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salarium.operators.cleaning import with_clean_views
 from salarium.plans.daily_etl import ALL_DATA, PREDICTIONS, SUMMARY
+from salarium.plans.storage import RowCounts
 from salarium.schemas import (
     WAREHOUSE_PREDICTION_SCHEMA,
     WAREHOUSE_SALARY_SCHEMA,
@@ -24,7 +26,7 @@ SALARY_TABLE = "salary_data_snowflake"
 SUMMARY_TABLE = "transformed_salary_data"
 PREDICTION_TABLE = "prediction_data"
 
-# Warehouse target of each snapshot, with its column layout.
+# Snapshot and column layout of each warehouse target.
 TARGETS = {
     SALARY_TABLE: (ALL_DATA, WAREHOUSE_SALARY_SCHEMA),
     SUMMARY_TABLE: (SUMMARY, WAREHOUSE_SUMMARY_SCHEMA),
@@ -48,6 +50,19 @@ SELECT work_year, experience_level, employment_type, job_title,
 FROM clean_predictions
 """
 
+
+
+def with_warehouse_views(sql: str) -> str:
+    """Prefix reference SQL with the refreshed salary and prediction tables as CTEs."""
+    return with_clean_views(
+        f", {SALARY_TABLE} AS ({WAREHOUSE_SALARIES_SQL}), {PREDICTION_TABLE} AS ({WAREHOUSE_PREDICTIONS_SQL})\n"
+        + sql.replace("WITH ", ", ", 1)
+    )
+
+
+# What each snapshot is made from, by its name in the daily run's row counts.
+_SOURCES = {ALL_DATA: "salaries", SUMMARY: ALL_DATA, PREDICTIONS: "log"}
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -94,44 +109,30 @@ def load_table(
     target: T.StructType,
     table_dir: str,
     table_name: str | None = None,
+    counts: RowCounts | None = None,
 ) -> DataFrame:
-    """Full refresh of one warehouse table from one snapshot; returns the table read back."""
-    replace_table(conform_by_name(read_snapshot(spark, snapshot_dir), target), table_dir, table_name)
+    """Full refresh of one warehouse table from one snapshot; returns the table read back.
+
+    ``counts``, if given, then has the rows loaded, under the table's folder.
+    """
+    rows = conform_by_name(read_snapshot(spark, snapshot_dir), target)
+    replace_table(counts.of(table_dir, rows) if counts else rows, table_dir, table_name)
     return spark.read.schema(target).parquet(table_dir)
 
 
 def load_warehouse(
-    spark: SparkSession, snapshots: dict, warehouse_dir: str, sources: dict, register: bool = False
+    spark: SparkSession, snapshots: dict, warehouse_dir: str, counts: RowCounts, register: bool = False
 ) -> DataFrame:
     """Refresh all three targets; one count row per target.
 
-    ``snapshots`` maps snapshot name to folder, ``sources`` maps target name to
-    the DataFrame its snapshot was built from.  Counts are aggregates over
-    the source, the snapshot and the loaded table.  With ``register`` the
-    targets are also catalog tables under their names.
+    ``snapshots`` maps snapshot name to folder, and ``counts`` is what the
+    daily run counted while it wrote them; the loaded rows are counted in the
+    same way.  With ``register`` the targets are also catalog tables under
+    their names.
     """
-    parts = []
+    rows = []
     for table, (snapshot, schema) in TARGETS.items():
-        loaded = load_table(
-            spark, snapshots[snapshot], schema, f"{warehouse_dir.rstrip('/')}/{table}",
-            table if register else None,
-        )
-        for kind, df in (
-            ("source_rows", sources[table]),
-            ("snapshot_rows", read_snapshot(spark, snapshots[snapshot])),
-            ("loaded_rows", loaded),
-        ):
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), "n"
-                )
-            )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("table_name").agg(
-        *[
-            F.sum(F.when(F.col("kind") == k, F.col("n"))).cast("bigint").alias(k)
-            for k in ("source_rows", "snapshot_rows", "loaded_rows")
-        ]
-    )
+        table_dir = f"{warehouse_dir.rstrip('/')}/{table}"
+        load_table(spark, snapshots[snapshot], schema, table_dir, table if register else None, counts)
+        rows.append((table, counts[_SOURCES[snapshot]], counts[snapshot], counts[table_dir]))
+    return spark.createDataFrame(rows, "table_name string, source_rows long, snapshot_rows long, loaded_rows long")

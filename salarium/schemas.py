@@ -194,6 +194,10 @@ SOURCE_SCHEMAS = {
         [T.StructField("record_id", _L)]
         + [T.StructField(name, SALARY_TABLE_TYPES[name]) for name in SALARY_FIELDS]
     ),
+    "salary_loads": T.StructType(
+        [T.StructField("record_id", _L), T.StructField("loaded_at", T.TimestampType())]
+        + [T.StructField(name, SALARY_TABLE_TYPES[name]) for name in SALARY_FIELDS]
+    ),
     "salary_messages": MESSAGE_SCHEMA,
     "salary_files": _struct([("file_name", _S), ("content", _S)]),
     "prediction_requests": REQUEST_SCHEMA,

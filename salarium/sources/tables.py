@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SALARY_RECORDS = "salary_records"
+SALARY_LOADS = "salary_loads"
 SALARY_MESSAGES = "salary_messages"
 SALARY_FILES = "salary_files"
 PREDICTION_REQUESTS = "prediction_requests"

@@ -7,6 +7,7 @@ the expected rows follow the Spark result's column names.
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import duckdb
 
@@ -28,6 +29,9 @@ def _norm(value):
         return ("f", value)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return ("b", bytes(value))
+    if isinstance(value, datetime) and value.tzinfo:
+        # Spark gives timestamps in local time without a zone.
+        return ("v", value.astimezone().replace(tzinfo=None))
     return ("v", value)
 
 

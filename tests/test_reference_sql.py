@@ -5,6 +5,8 @@ from compare import assert_same_rows, duckdb_rows
 
 from salarium import jobs
 from salarium.operators.cleaning import CLEAN_PREDICTIONS_SQL, CLEAN_SALARIES_SQL, with_clean_views
+from salarium.operators.currency import CURRENCY_RATE_CHECK_SQL
+from salarium.operators.market import MARKET_POSITION_SQL
 from salarium.operators.quality import (
     REPEATED_SALARY_RECORDS_SQL,
     SALARY_OUTLIERS_SQL,
@@ -24,9 +26,10 @@ from salarium.operators.summary import (
     SALARY_TREND_BY_YEAR_SQL,
     TOP_PAID_TITLES_SQL,
 )
-from salarium.plans.warehouse import WAREHOUSE_PREDICTIONS_SQL, WAREHOUSE_SALARIES_SQL
+from salarium.plans.incremental_etl import INCREMENTAL_SUMMARY_SQL
+from salarium.plans.warehouse import WAREHOUSE_PREDICTIONS_SQL, WAREHOUSE_SALARIES_SQL, with_warehouse_views
 
-TABLES = ["salary_records", "prediction_log", "country_codes", "prediction_requests"]
+TABLES = ["salary_records", "salary_loads", "prediction_log", "country_codes", "prediction_requests"]
 
 CASES = [
     (jobs.clean_salaries, CLEAN_SALARIES_SQL),
@@ -49,6 +52,9 @@ CASES = [
     (jobs.salary_by_currency, with_clean_views(SALARY_BY_CURRENCY_SQL)),
     (jobs.top_paid_titles, with_clean_views(TOP_PAID_TITLES_SQL)),
     (jobs.salary_trend_by_year, with_clean_views(SALARY_TREND_BY_YEAR_SQL)),
+    (jobs.incremental_salary_etl, INCREMENTAL_SUMMARY_SQL),
+    (jobs.currency_rate_check, CURRENCY_RATE_CHECK_SQL),
+    (jobs.prediction_market_position, with_warehouse_views(MARKET_POSITION_SQL)),
 ]
 
 

@@ -142,19 +142,13 @@ def test_prediction_log_append_is_idempotent_per_run(spark, odd, tmp_dir):
 
 
 def test_registered_warehouse_tables(spark, odd, tmp_dir):
-    from salarium.operators.cleaning import clean_salaries
+    from salarium.plans.storage import RowCounts
     from salarium.plans.warehouse import load_warehouse
 
-    salaries = read_table(spark, odd, "salary_records")
-    log = read_table(spark, odd, "prediction_log")
-    run_daily_etl(salaries, log, f"{tmp_dir}/snap")
-    sources = {
-        "salary_data_snowflake": salaries,
-        "transformed_salary_data": clean_salaries(salaries),
-        "prediction_data": log,
-    }
+    written = RowCounts()
+    run_daily_etl(read_table(spark, odd, "salary_records"), read_table(spark, odd, "prediction_log"), f"{tmp_dir}/snap", written)
     counts = {r.table_name: r.loaded_rows for r in load_warehouse(
-        spark, snapshot_paths(f"{tmp_dir}/snap"), f"{tmp_dir}/wh", sources, register=True).collect()}
+        spark, snapshot_paths(f"{tmp_dir}/snap"), f"{tmp_dir}/wh", written, register=True).collect()}
     for name, n in counts.items():
         assert spark.table(name).count() == n
 
