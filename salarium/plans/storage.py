@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,23 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless it exists; of several callers at once, one gets True."""
+    fs, p = _fs_path(spark, path)
+    try:
+        return bool(fs.createNewFile(p))
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 class RowCounts:
     """Row counts taken while a job reads or writes the rows, so that no table is scanned again to count it."""
 

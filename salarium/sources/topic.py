@@ -12,10 +12,13 @@ repeat it.  Two back ends share that layout:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salarium.plans.storage import child_names, create_file, delete_own
 from salarium.schemas import MESSAGE_SCHEMA
 
 #: Files and Kafka messages that one micro-batch takes at most, so that a long
@@ -83,53 +86,57 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*[c for c in MESSAGE_SCHEMA.fieldNames()]).distinct()
 
 
-NEXT_OFFSET_MARKER = "_next_offset"
+#: Offsets are handed out in blocks of this size.
+OFFSETS_PER_BLOCK = 1 << 20
 
 
-def _next_offset(spark: SparkSession, topic_dir: str) -> int:
-    """First free offset of a file-backed topic, from its marker (0 for a new topic)."""
-    from salarium.plans.storage import path_exists
+def _claim_blocks(spark: SparkSession, topic_dir: str, count: int) -> list[int]:
+    """Numbers of ``count`` blocks of offsets that no other publisher gets.
 
-    marker = f"{topic_dir.rstrip('/')}/{NEXT_OFFSET_MARKER}"
-    if path_exists(spark, marker):
-        return int(spark.read.text(marker).agg(F.max(F.col("value").cast("bigint"))).first()[0])
-    if path_exists(spark, topic_dir):
-        # A topic written without a marker: find its highest offset once.
-        top = spark.read.schema(MESSAGE_SCHEMA).parquet(topic_dir).agg(F.max("msg_offset")).first()[0]
-        return 0 if top is None else top + 1
-    return 0
+    A block belongs to whoever creates its file; numbers only grow.
+    """
+    claims = f"{topic_dir}/_blocks"
+    following = max(map(int, child_names(spark, claims)), default=-1) + 1
+    claimed: list[int] = []
+    while len(claimed) < count:
+        if create_file(spark, f"{claims}/{following}"):
+            claimed.append(following)
+        following += 1
+    return claimed
 
 
 def publish_to_folder(messages: DataFrame, topic_dir: str, partitions: int = 6) -> None:
     """Append messages to a file-backed topic, as an unkeyed producer would.
 
-    ``messages`` carries ``msg_value`` and optionally ``msg_headers``.  Messages
-    are spread over ``partitions`` topic partitions; offsets are unique within
-    the topic and above every offset already in it, so later appends never
-    collide.  Each append writes its own segment folder and then moves the
-    topic's next-offset marker past it, so finding the first free offset
-    reads the marker, not the topic.  The write commits as one job, so all
-    messages are flushed when this returns.
+    ``messages`` carries ``msg_value`` and optionally ``msg_headers``.  They are
+    spread over ``partitions`` topic partitions, and their offsets are unique
+    within the topic, also if several publishers append at once.  The messages
+    are written once to be counted, and then with their offsets as one segment,
+    which commits as one job: all are there when this returns.
     """
     spark = messages.sparkSession
     topic_dir = topic_dir.rstrip("/")
-    base = _next_offset(spark, topic_dir)
-    headers = [F.col(HEADERS_COLUMN)] if HEADERS_COLUMN in messages.columns else []
-    out = messages.select(
-        F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("topic_partition"),
-        (F.monotonically_increasing_id() + F.lit(base)).alias("msg_offset"),
+    headers = [HEADERS_COLUMN] if HEADERS_COLUMN in messages.columns else []
+    staged = f"{topic_dir}/_staged/{uuid.uuid4().hex}"
+    messages.select(F.col("msg_value").cast("binary").alias("msg_value"), *headers).write.parquet(staged)
+    rows = spark.read.parquet(staged).select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = rows.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    # One row for each file: few enough for a single window.
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.withColumn("start", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+    total = files.agg(F.sum("rows")).first()[0] or 0
+    blocks = _claim_blocks(spark, topic_dir, max(1, -(-total // OFFSETS_PER_BLOCK)))
+    number = F.col("start") + F.col("row")
+    block = F.element_at(F.array(*map(F.lit, blocks)), (F.floor(number / OFFSETS_PER_BLOCK) + 1).cast("int"))
+    rows.join(starts, "file").select(
+        (number % partitions).cast("int").alias("topic_partition"),
+        (block.cast("long") * OFFSETS_PER_BLOCK + number % OFFSETS_PER_BLOCK).alias("msg_offset"),
         F.current_timestamp().alias("msg_ts"),
         F.lit(None).cast("binary").alias("msg_key"),
-        F.col("msg_value").cast("binary").alias("msg_value"),
+        "msg_value",
         *headers,
-    )
-    segment = f"{topic_dir}/segment={base}"
-    out.write.mode("overwrite").parquet(segment)
-    top = spark.read.parquet(segment).agg(F.max("msg_offset")).first()[0]
-    following = base if top is None else top + 1
-    spark.createDataFrame([(str(following),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{topic_dir}/{NEXT_OFFSET_MARKER}"
-    )
+    ).write.parquet(f"{topic_dir}/segment={blocks[0]}")
+    delete_own(spark, staged)
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:

@@ -114,3 +114,23 @@ def test_long_fields_open_quotes_and_lone_carriage_returns():
     assert rows[0] == [long, "1"]
     assert rows[1] == ["two\rparts", "2"]
     assert len(rows) == 3 and rows[2][0].startswith("never closed,3\ny")
+
+
+def test_publishers_at_once_lose_nothing(spark, tmp_dir, monkeypatch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from salarium.sources import topic
+
+    monkeypatch.setattr(topic, "OFFSETS_PER_BLOCK", 16)
+    texts = [[f"{publisher}:{i}" for i in range(50 + publisher)] for publisher in range(4)]
+
+    def publish(values):
+        messages = spark.createDataFrame([(value.encode(),) for value in values], "msg_value binary").repartition(3)
+        topic.publish_to_folder(messages, f"{tmp_dir}/topic")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(publish, texts))
+    publish([])
+    found = spark.read.parquet(f"{tmp_dir}/topic").collect()
+    assert sorted(bytes(row["msg_value"]).decode() for row in found) == sorted(sum(texts, []))
+    assert len({row["msg_offset"] for row in found}) == len(found)
