@@ -49,13 +49,17 @@ def _byte_codes() -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    """base ** 0, 1, ... size - 1 modulo 2 ** 64."""
+def _kept_powers(base: int, size: int) -> np.ndarray:
     factors = np.full(size, base, np.uint64)
     factors[0] = 1
     return np.multiply.accumulate(factors)
 
 
+def _powers(base: int, size: int) -> np.ndarray:
+    """base ** 0, 1, ... size - 1 modulo 2 ** 64.  A worker keeps them, but not those that only a very long text needs."""
+    return (_kept_powers if size <= 4 * SLICE_CHARS else _kept_powers.__wrapped__)(base, size)
+
+
 def hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words, as ASCII white space separates them, and each text's word count.
 

@@ -113,27 +113,29 @@ class Coder:
 
 
 def _tokenized(documents: DataFrame, vocabulary: str, end: int) -> DataFrame:
-    """(doc_id, ids) of every document, with ``end`` after its tokens, as little-endian unsigned 32-bit numbers."""
+    """(doc_id, width, ids) of every document, with ``end`` after its tokens, as little-endian numbers of ``width`` bytes."""
 
     def encoded(batches):
         for batch in batches:
             done = 0
             for part in text_slices(batch.column("text")):
                 ids, counts = encoder(vocabulary).encode(part)
-                code = np.insert(ids, np.cumsum(counts), end).astype("<u4").tobytes()
-                bounds = 4 * np.cumsum(np.r_[0, counts + 1])
+                code = np.insert(ids, np.cumsum(counts), end).tobytes()
+                bounds = ids.itemsize * np.cumsum(np.r_[0, counts + 1])
                 texts = [code[start:until] for start, until in zip(bounds, bounds[1:])]
                 names = batch.column("doc_id").slice(done, len(part))
                 done += len(part)
-                yield pa.RecordBatch.from_arrays([names, pa.array(texts, pa.binary())], ["doc_id", "ids"])
+                width = pa.array(np.full(len(part), ids.itemsize, np.int32))
+                yield pa.RecordBatch.from_arrays([names, width, pa.array(texts, pa.binary())], ["doc_id", "width", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, ids binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encoded, "doc_id long, width int, ids binary")
 
 
 def _ids_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all documents in a row, and how many each has."""
     texts = batch.column("ids").to_pylist()
-    return np.frombuffer(b"".join(texts), "<u4"), np.fromiter(map(len, texts), np.int64, len(texts)) // 4
+    width = batch.column("width")[0].as_py() if texts else 4
+    return np.frombuffer(b"".join(texts), f"<u{width}"), np.fromiter(map(len, texts), np.int64, len(texts)) // width
 
 
 def count_tokens(tokens: DataFrame) -> np.ndarray:
@@ -148,7 +150,7 @@ def count_tokens(tokens: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], ["id", "n"])
 
-    table = tokens.select("ids").mapInArrow(counted, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    table = tokens.select("width", "ids").mapInArrow(counted, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(table.column("id").to_numpy(), table.column("n").to_numpy()).astype(np.int64) if table.num_rows else np.zeros(1, np.int64)
 
 

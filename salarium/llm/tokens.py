@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
-from itertools import chain
+import sys
+import unicodedata
+from collections.abc import Iterable, Sequence
+from functools import lru_cache
+from itertools import chain, compress, count
 
 import numpy as np
 
@@ -19,12 +22,8 @@ from salarium.llm.texts import held
 #: Tokenizer file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
 
-#: Words a worker remembers before it starts afresh.
-MEMO_WORDS = 350_000
-
-#: Letters, then the rest from an ASCII sign or digit on.  A piece always ends
-#: there; other characters may combine with the letter before them.
-_LETTERS_THEN_SIGNS = re.compile(r"([^\W\d_]+)([!-@\[-`{-~].*)", re.DOTALL)
+#: Words a worker remembers; the frequent half of them stays when there are more.
+MEMO_WORDS = 300_000
 
 #: White space to Python alone: the tokenizer gives these separators ids of their own.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -36,16 +35,27 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class _Numbers(dict):
-    """Word -> its number in order of appearance; new words are also listed in ``new``."""
+@lru_cache(maxsize=1)
+def _letters_then_rest() -> re.Pattern:
+    """Splits a line into its first letters, if an ASCII sign or digit or nothing follows them, and the rest.
+
+    The tokenizer cuts there too, unless the last letter turns into one with a
+    combining mark when it is normalised, as the dotted capital I does: the mark
+    then joins the signs.
+    """
+    marked = [
+        letter for letter in map(chr, range(128, sys.maxunicode + 1))
+        if letter.isalpha() and not unicodedata.normalize("NFC", letter).lower()[-1].isalpha()
+    ]
+    return re.compile(rf"((?:[^\W\d_]+(?<![{''.join(marked)}])(?=[!-@\[-`{{-~\n]))?)(.*)\n")
 
-    def __init__(self):
-        self.new: list[str] = []
 
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.new.append(word)
-        return number
+def _numbered(known: dict[str, int], texts: Iterable[str]) -> tuple[np.ndarray, list[str]]:
+    """The number of each of ``texts`` in ``known``, and those that were new and got the next numbers."""
+    texts = list(texts)
+    new = list(set(texts).difference(known))
+    known.update(zip(new, count(len(known))))
+    return np.fromiter(map(known.__getitem__, texts), np.int64, len(texts)), new
 
 
 def _words(text: str) -> list[str]:
@@ -54,79 +64,96 @@ def _words(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes texts with one tokenizer file, without adding special tokens."""
+    """Encodes texts with one tokenizer file, without adding special tokens.
+
+    A word is remembered as two pieces, its first letters and the rest, and each piece by its ids.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(f"({'|'.join(map(re.escape, special))})")
         vocabulary = self.tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self.pieces: dict[str, bytes] = {}
-        self._forget_words()
-
-    def _forget_words(self) -> None:
-        self.words = _Numbers()
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Each piece's ids, of four bytes each; one call serves all if every piece proves to be a single word."""
-        ids = np.array(self.tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, np.uint32)
+        self.words: dict[str, int] = {}
+        self.seen = np.zeros(0, np.int64)
+        self.halves = np.zeros((0, 2), np.int64)
+        self.pieces = {"": 0}
+        self.starts, self.sizes, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, self.id_type)
+
+    def _split(self, text: str) -> list[str]:
+        """The text's words; a special token that it spells out is one of its own."""
+        if "<|" not in text:
+            return _words(text)
+        parts = self.special.split(text)
+        return [word for at, part in enumerate(parts) for word in ([part] if at % 2 else _words(part))]
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces' ids in a row and their numbers; one call serves all if every piece proves to be a single word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, self.id_type)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(pieces):
             # Every piece ends at least one word, so each ends exactly one.
-            bounds = [0, *ends.tolist()]
-            return [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-        each = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(piece.ids, np.uint32).tobytes() for piece in each]
+            return ids, np.diff(np.r_[0, ends])
+        each = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(each), self.id_type), np.fromiter(map(len, each), np.int64, len(each))
 
     def _learn(self, words: list[str]) -> None:
-        """Store the ids of new words, which share most of their pieces with other words."""
-        parts: list[tuple[str, ...]] = []
-        for word in words:
-            if "<|" in word:
-                parts.append((word,))
-                continue
-            if word.isascii():
-                word = word.lower()
-            cut = _LETTERS_THEN_SIGNS.fullmatch(word)
-            parts.append(cut.groups() if cut else (word,))
-        if len(self.pieces) > MEMO_WORDS:
-            self.pieces.clear()
-        unseen = list({piece for part in parts for piece in part if piece not in self.pieces})
-        plain = [piece for piece in unseen if piece.isalpha()]
-        signs = [piece for piece in unseen if not piece.isalpha()]
-        for group in (plain, signs):
-            if group:
-                self.pieces.update(zip(group, self._encode_pieces(group)))
-        encoded = [self.pieces[piece] for part in parts for piece in part]
-        ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4
-        word_ends = ends[np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) - 1]
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.r_[0, word_ends[:-1]]])
-        self.sizes = np.concatenate([self.sizes, np.diff(np.r_[0, word_ends])])
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.uint32)])
+        """Remember new words, which share most of their pieces with others."""
+        # Lower-case ASCII letters have the same ids, and only those are the same in every language.
+        lines = "\n".join([*words, ""]).encode("utf-8", "surrogatepass")
+        lines = (lines if b"<|" in lines else lines.lower()).decode("utf-8", "surrogatepass")
+        halves = chain.from_iterable(_letters_then_rest().findall(lines))
+        numbers, new = _numbered(self.pieces, halves)
+        self.halves = np.concatenate([self.halves, numbers.reshape(-1, 2)])
+        # Letters are single words; the rest seldom is.
+        plain = np.fromiter(map(str.isalpha, new), bool, len(new))
+        at = np.zeros((2, len(new)), np.int64)
+        for group in (plain, ~plain):
+            if group.any():
+                ids, sizes = self._encode_pieces(list(compress(new, group)))
+                at[:, group] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+                self.ids = np.concatenate([self.ids, ids])
+        self.starts, self.sizes = np.r_[self.starts, at[0]], np.r_[self.sizes, at[1]]
+
+    def _forget_rare_words(self) -> None:
+        """Keep the more frequent half of the words, and the pieces that they need."""
+        kept = np.zeros(len(self.words), bool)
+        kept[np.argsort(-self.seen, kind="stable")[: MEMO_WORDS // 2]] = True
+        kept &= self.seen > 1
+        self.words, self.seen = dict(zip(compress(self.words, kept), count())), self.seen[kept] // 2
+        needed = np.zeros(len(self.pieces), bool)
+        needed[0] = needed[self.halves[kept]] = True
+        self.halves = (np.cumsum(needed) - 1)[self.halves[kept]]
+        self.pieces = dict(zip(compress(self.pieces, needed), count()))
+        starts, self.sizes = self.starts[needed], self.sizes[needed]
+        ends = np.cumsum(self.sizes)
+        self.ids = self.ids[np.repeat(starts - ends + self.sizes, self.sizes) + np.arange(ends[-1])]
+        self.starts = ends - self.sizes
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and how many ids each text has."""
         if len(self.words) > MEMO_WORDS:
-            self._forget_words()
-        # A special token that a text spells out has an id of its own and is left whole.
-        split = [[text] if any(token in text for token in self.special) else _words(text) for text in texts]
+            self._forget_rare_words()
+        split = [self._split(text) for text in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
-        words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
-        if self.words.new:
-            self._learn(self.words.new)
-            self.words.new = []
-        sizes = self.sizes[words]
+        words, new = _numbered(self.words, chain.from_iterable(split))
+        if new:
+            self._learn(new)
+        seen = np.bincount(words, minlength=len(self.words))
+        seen[: len(self.seen)] += self.seen
+        self.seen = seen
+        pieces = self.halves[words].ravel()
+        sizes = self.sizes[pieces]
         ends = np.cumsum(sizes)
         at = np.arange(int(ends[-1]) if len(ends) else 0)
-        ids = self.ids[np.repeat(self.starts[words] - ends + sizes, sizes) + at]
-        return ids, np.diff(np.r_[0, np.r_[0, ends][np.cumsum(counts)]])
+        ids = self.ids[np.repeat(self.starts[pieces] - ends + sizes, sizes) + at]
+        return ids, np.diff(np.r_[0, np.r_[0, ends][2 * np.cumsum(counts)]])
 
 
 def encoder(path: str) -> Encoder:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from salarium.llm import fingerprints, near_duplicates
+from salarium.llm import fingerprints, near_duplicates, tokens
 from salarium.llm.packing import plan_packing
 from salarium.llm.secrets import find_secrets, token_checksum
 from salarium.llm.texts import hashed_words, shingles
@@ -61,6 +61,22 @@ def test_ids_equal_those_of_the_tokenizer():
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_ids_of_letters_that_carry_marks_and_of_random_signs(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_WORDS", 300)
+    draw = random.Random(4)
+    signs = "aZé İıßΣςÅקּ\u0958\u05e9\u0301\u0307,.'-!1½Ⅷ②_<|>\n\t日한\u1100\u1161😀\x1c"
+    texts = ["PAZARTESİ, bugün", "İ.İ", "שׂ, \u0958! x", "<|ENDOFTEXT|> <|endoftext|><|endoftext|>,a", "İ" * 3 + "'s don't'LL"]
+    texts += ["".join(draw.choice(signs) for _ in range(draw.randrange(40))) for _ in range(3000)]
+    texts += ["".join(chr(draw.choice([draw.randrange(32, 0xD800), draw.randrange(32, 0x250)])) for _ in range(12)) for _ in range(3000)]
+    encoder = Encoder(vocabulary_path())
+    for start in range(0, len(texts), 100):
+        part = texts[start : start + 100]
+        ids, counts = encoder.encode(part)
+        found = [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+        for text, got, want in zip(part, found, encoder.tokenizer.encode_batch(part, add_special_tokens=False)):
+            assert got == want.ids, repr(text)
+
+
 @pytest.mark.parametrize("size", [0, 1, LANES, LANES + 1, 300_000])
 def test_token_blocks_decode_to_what_was_encoded(size):
     ids = (np.random.default_rng(1).zipf(1.3, size) % 5000).astype(np.uint32)
