@@ -25,6 +25,9 @@ VOCABULARY = "word_bpe_49k.json"
 #: Words a worker remembers; the frequent half of them stays when there are more.
 MEMO_WORDS = 300_000
 
+#: Lower-case Latin letters: one word to the tokenizer, which its normaliser leaves as it is.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+
 #: White space to Python alone: the tokenizer gives these separators ids of their own.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(rf"[\S{_SEPARATORS}]+")
@@ -71,9 +74,14 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # The same merges for words that need no normalising and no splitting.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(f"({'|'.join(map(re.escape, special))})")
         vocabulary = self.tokenizer.get_vocab()
@@ -93,14 +101,14 @@ class Encoder:
         parts = self.special.split(text)
         return [word for at, part in enumerate(parts) for word in ([part] if at % 2 else _words(part))]
 
-    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_pieces(self, tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The pieces' ids in a row and their numbers; one call serves all if every piece proves to be a single word."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, self.id_type)
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, self.id_type)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(pieces):
             # Every piece ends at least one word, so each ends exactly one.
             return ids, np.diff(np.r_[0, ends])
-        each = [piece.ids for piece in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        each = [piece.ids for piece in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(each), self.id_type), np.fromiter(map(len, each), np.int64, len(each))
 
     def _learn(self, words: list[str]) -> None:
@@ -111,12 +119,13 @@ class Encoder:
         halves = chain.from_iterable(_letters_then_rest().findall(lines))
         numbers, new = _numbered(self.pieces, halves)
         self.halves = np.concatenate([self.halves, numbers.reshape(-1, 2)])
-        # Letters are single words; the rest seldom is.
-        plain = np.fromiter(map(str.isalpha, new), bool, len(new))
+        plain = np.fromiter(map(bool, map(_PLAIN.fullmatch, new)), bool, len(new))
+        letters = np.fromiter(map(str.isalpha, new), bool, len(new)) & ~plain
         at = np.zeros((2, len(new)), np.int64)
-        for group in (plain, ~plain):
+        # Letters are single words; the rest seldom is.
+        for tokenizer, group in ((self.plain, plain), (self.tokenizer, letters), (self.tokenizer, ~plain & ~letters)):
             if group.any():
-                ids, sizes = self._encode_pieces(list(compress(new, group)))
+                ids, sizes = self._encode_pieces(tokenizer, list(compress(new, group)))
                 at[:, group] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
                 self.ids = np.concatenate([self.ids, ids])
         self.starts, self.sizes = np.r_[self.starts, at[0]], np.r_[self.sizes, at[1]]
