@@ -30,7 +30,12 @@ GRAM_SIZES = (1, 2, 3)
 CERTAIN = 0.6
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and also number signs such as one half.
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(text: str) -> bool:
+    return any(any(map(str.isalpha, run[0])) for run in _LETTERS.finditer(text))
 
 
 def gram_shares(texts: list[str]) -> np.ndarray:
@@ -141,7 +146,7 @@ def language_of(model: LanguageModel, text: Column | str) -> Column:
         names, scores = [], []
         for part in text_slices(column):
             best, share = model.decide(part)
-            lettered = [bool(_LETTER.search(text)) for text in part]
+            lettered = list(map(has_letter, part))
             names += [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
             scores += [float(s) if ok else 0.0 for s, ok in zip(share, lettered)]
         unsure = [score < CERTAIN for score in scores]

@@ -68,15 +68,15 @@ def source_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 @dataclass
 class MixPlan:
-    """One row per source, and the shard of every block.
+    """One row per source: source, source_size, target, passes, until, extra, blocks, owners.
 
-    ``sources``: source, source_size, target, passes, until, extra, blocks.  A
-    document is taken ``passes`` times, and once more if its key is at most
-    ``until`` or among ``extra``.
+    A document is taken ``passes`` times, and once more if its key is at most
+    ``until`` or among ``extra``.  Each pass has ``blocks`` blocks, the last
+    one only as many as hold documents, and ``owners`` names the shard that
+    drew each block.
     """
 
     sources: DataFrame
-    blocks: DataFrame
     shards: int
 
 
@@ -153,21 +153,22 @@ def plan_mix(sized: DataFrame) -> MixPlan:
     per_block = max(taken.sum() / (shards * BLOCKS_PER_SHARD), 1)
     # Each pass over a source has blocks of its own, numbered by key.
     counts = {name: max(1, round(sizes[name] / per_block)) for name in sizes}
-    sources = spark.createDataFrame(
-        [
-            (name, sizes[name], float(targets[name]), passes[name], until.get(name, (None, 0))[0], extra[name], counts[name])
-            for name in sizes
-        ],
-        _SOURCES,
-    )
     draw = np.random.default_rng(SEED)
-    whole = np.array([counts[name] * (passes[name] + 1) for name in sizes], np.int64)
-    quotas = _split_blocks(whole, shards, draw)
-    rows = []
-    for at, name in enumerate(sizes):
-        owners = draw.permutation(np.repeat(np.arange(shards), quotas[:, at]))
-        rows += [(name, block, int(shard)) for block, shard in enumerate(owners)]
-    return MixPlan(sources, spark.createDataFrame(rows, _BLOCKS), shards)
+
+    def last_blocks(name: str | None) -> int:
+        """Blocks of the last, partial pass that hold documents."""
+        last = max([*extra[name], *([until[name][0]] if name in until else [])], default=None)
+        return 0 if last is None else min(int((last / 2.0**64 + 0.5) * counts[name]), counts[name] - 1) + 1
+
+    quotas = _split_blocks(np.array([counts[name] * passes[name] + last_blocks(name) for name in sizes], np.int64), shards, draw)
+    rows = [
+        (
+            name, sizes[name], float(targets[name]), passes[name], until.get(name, (None, 0))[0], extra[name], counts[name],
+            draw.permutation(np.repeat(np.arange(shards), quotas[:, at])).tolist(),
+        )
+        for at, name in enumerate(sizes)
+    ]
+    return MixPlan(spark.createDataFrame(rows, _SOURCES), shards)
 
 
 _REST = StructType([StructField("_source", StringType()), StructField("rest", DoubleType())])
@@ -180,21 +181,21 @@ _SOURCES = StructType(
         StructField("until", LongType()),
         StructField("extra", ArrayType(LongType())),
         StructField("blocks", IntegerType()),
+        StructField("owners", ArrayType(IntegerType())),
     ]
 )
-_BLOCKS = StructType(
-    [StructField("_source", StringType()), StructField("_block", IntegerType()), StructField("_shard", IntegerType())]
-)
 
 
-def with_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
-    """Add the source's plan and ``copies``, how often the mix takes each row of (source, key)."""
+def with_shards(rows: DataFrame, plan: MixPlan) -> DataFrame:
+    """Add the source's plan and ``shards``: the output shards that drew each row of (source, key), one for every copy taken."""
     again = F.coalesce(F.col("key") <= F.col("until"), F.lit(False)) | F.array_contains("extra", F.col("key"))
+    place = F.least(F.floor((F.col("key").cast("double") / 2.0**64 + 0.5) * F.col("blocks")), F.col("blocks") - 1)
     # One row per source, which the plan's making held on the driver already.
     sources = F.broadcast(plan.sources)
-    return rows.join(sources, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
-        "copies", F.col("passes") + again.cast("int")
-    )
+    joined = rows.join(sources, F.col("source").eqNullSafe(F.col("_source")))
+    dealt = joined.withColumn("_place", place).withColumn("_copies", F.col("passes") + again.cast("int"))
+    shards = "transform(if(_copies > 0, sequence(0, _copies - 1), array()), copy -> owners[int(copy * blocks + _place)])"
+    return dealt.withColumn("shards", F.expr(shards)).drop("_place", "_copies")
 
 
 def mix_documents(documents: DataFrame, plan: MixPlan) -> DataFrame:
@@ -205,14 +206,10 @@ def mix_documents(documents: DataFrame, plan: MixPlan) -> DataFrame:
     names = documents.columns
     row = F.struct(*(F.col(f"`{name}`") for name in names)).alias("row")
     keyed = documents.select(row, F.col("source"), permutation_key().alias("key"))
-    copies = with_copies(keyed, plan).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    place = F.floor((F.col("key").cast("double") / 2.0**64 + 0.5) * F.col("blocks")).cast("int")
-    block = F.col("copy") * F.col("blocks") + F.least(place, F.col("blocks") - 1)
-    placed = copies.select("row", "key", "copy", F.col("source").alias("_from"), block.alias("_at"))
-    same = F.col("_from").eqNullSafe(F.col("_source")) & (F.col("_at") == F.col("_block"))
     return (
-        placed.join(F.broadcast(plan.blocks), same)
-        .repartitionById(plan.shards, F.col("_shard"))
+        with_shards(keyed, plan)
+        .select("row", "key", F.posexplode("shards").alias("copy", "shard"))
+        .repartitionById(plan.shards, F.col("shard"))
         .sortWithinPartitions(F.xxhash64("key", "copy", F.lit(SEED + 1)))
         .select("row.*")
     )

@@ -5,9 +5,10 @@ all that planning needs.  A configuration says how many pieces of each class
 share one sequence.  The linear program that covers all pieces with the fewest
 configurations is solved by multiplicative weights: a knapsack by dynamic
 programming finds the configuration that is worth most at the current prices,
-it is taken a whole number of times, and classes that lag behind become
-dearer.  What is left at the end is packed best fit.  Pieces then find their
-sequences by their rank within their class.
+a fraction of the solution is given to it, and classes that lag behind become
+dearer.  The solution is rounded down to whole sequences; further priced
+configurations cover what rounding left, and best fit the last few pieces.
+Pieces then find their sequences by their rank within their class.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ END_TOKEN = 1
 #: Lengths are rounded up to a multiple of this many tokens for planning.
 CLASS_TOKENS = 8
 
+#: Configurations that share the fractional solution.
+ROUNDS = 300
+
 #: Share of a class's remaining pieces that one configuration may use at once.
 STEP = 0.8
 #: How strongly a lagging class's price rises.
@@ -111,6 +115,35 @@ def _best_configuration(prices: np.ndarray, classes: np.ndarray, room: int) -> d
     return chosen
 
 
+def _prices(classes: np.ndarray, lag: np.ndarray, room: int) -> np.ndarray:
+    """Worth of a piece of each class: its length, more for long ones, and more the further its class ``lag``s behind."""
+    share = classes / room
+    return share * (1 + LONG_FIRST * share) * np.exp(PRICE_RISE * (lag - lag.mean()))
+
+
+def fractional_packing(wanted: np.ndarray, room: int) -> list[tuple[dict[int, int], float]]:
+    """Configurations and how many sequences each gets, in fractions, to hold ``wanted`` pieces of each length.
+
+    Every round gives the same fraction of the least possible number of
+    sequences to the configuration that is worth most, and then reprices the
+    classes by how much of them is covered.
+    """
+    classes = np.flatnonzero(wanted)
+    step = float((wanted * np.arange(len(wanted))).sum()) / room / max(ROUNDS, 1)
+    covered, solution = np.zeros(len(wanted)), []
+    for number in range(ROUNDS if len(classes) else 0):
+        # Behind by how many rounds, against a class covered evenly.
+        lag = number - covered[classes] / wanted[classes] * ROUNDS
+        open_classes = covered[classes] < wanted[classes]
+        if not open_classes.any():
+            break
+        chosen = _best_configuration(_prices(classes, lag, room)[open_classes], classes[open_classes], room)
+        for units, together in chosen.items():
+            covered[units] += together * step
+        solution.append((chosen, step))
+    return solution
+
+
 def plan_packing(counts: dict[int, int], room: int) -> PackingPlan:
     """Choose configurations for ``counts`` pieces of each class; a class is its length in units."""
     wanted = np.zeros(room + 1, np.int64)
@@ -127,12 +160,18 @@ def plan_packing(counts: dict[int, int], room: int) -> PackingPlan:
             left[units] -= together * times
         total += times
 
+    for configuration, share in fractional_packing(wanted, room):
+        # Those with room to spare come late, when few lengths are open; their pieces find better places below.
+        if sum(units * together for units, together in configuration.items()) < room:
+            continue
+        times = min(int(share), *(int(left[units]) // together for units, together in configuration.items()))
+        if times:
+            take(configuration, times)
+
     while left.sum() > REST_PER_CLASS * np.count_nonzero(left):
         classes = np.flatnonzero(left)
         lag = left[classes] / wanted[classes]
-        share = classes / room
-        prices = share * (1 + LONG_FIRST * share) * np.exp(PRICE_RISE * (lag - lag.mean()))
-        chosen = _best_configuration(prices, classes, room)
+        chosen = _best_configuration(_prices(classes, lag, room), classes, room)
         chosen = {units: min(together, int(left[units])) for units, together in chosen.items()}
         whole = min(int(left[units]) // together for units, together in chosen.items())
         take(chosen, max(1, int(STEP * whole)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salarium.llm.fingerprints import fingerprint, likeness
 from salarium.llm.language import fit_languages, language_of
 from salarium.llm.main_text import fit_main_text, main_text
-from salarium.llm.mixing import permutation_key, plan_mix, with_copies, word_count
+from salarium.llm.mixing import permutation_key, plan_mix, with_shards, word_count
 from salarium.llm.near_duplicates import near_duplicate_classes
 from salarium.llm.ordering import in_ranges_with_next
 from salarium.llm.packing import pack_documents
@@ -70,6 +70,8 @@ def held_out() -> Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that never saw the held-out fourth."""
     documents = read_table(spark, data_dir, "documents")
+    if documents.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean")
     model = fit_languages(documents.where(~held_out()))
     return documents.select(
         "doc_id", held_out().alias("held_out"), language_of(model, "text").alias("language")
@@ -79,6 +81,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a model that never saw the held-out fourth."""
     documents = read_table(spark, data_dir, "documents")
+    if documents.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, score double, predicted int")
     labels = read_table(spark, data_dir, "labels")
     model = fit_quality(documents, labels.where(~held_out()))
     return documents.select(
@@ -109,8 +113,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "mixing",
     )
-    return with_copies(sized, plan_mix(sized)).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
+    return with_shards(sized, plan_mix(sized)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards"
     )
 
 

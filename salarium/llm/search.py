@@ -3,7 +3,8 @@
 Documents are indexed in shards, each a row of a stored table.  A shard's
 postings are cut into blocks of neighbouring documents, and the highest weight
 of each term in each block is known.  Every shard answers every query: rare
-terms are scored first, and the k-th best score so far is a threshold.  A
+terms are scored first, and the k-th best score so far, also in the shards that
+the task searched before, is a threshold.  A
 document is scored in full only if the terms still to come could lift it over
 the threshold, by their highest weights in its block.  Document counts and
 frequencies are those of the whole corpus, so the shards' best documents can be
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salarium.llm.hard_negatives import Best
 from salarium.llm.storage import stored
 from salarium.llm.texts import hashed_words, text_slices, weighted_terms
 
@@ -163,8 +165,8 @@ class _Shard:
         weights = self.weights[at] * np.repeat(importance, ends - starts)
         return np.bincount(self.owners[at], weights, len(self.documents)).astype(np.float64)
 
-    def best(self, terms: np.ndarray, importance: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-        """(doc_ids, scores) of the ``top`` documents for a query; ties go to the lower doc_id.
+    def best(self, terms: np.ndarray, importance: np.ndarray, top: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """(doc_ids, scores) of the ``top`` documents for a query that score ``least`` or more; ties go to the lower doc_id.
 
         ``terms`` come with the most important, and so the rarest, first.
         """
@@ -194,12 +196,12 @@ class _Shard:
         first = np.zeros(len(complete), bool)
         first[leaders // BLOCK_DOCUMENTS] = True
         finish(first)
-        threshold = scores[leaders].min() if len(leaders) >= top else 0.0
+        threshold = max(least, scores[leaders].min() if len(leaders) >= top else 0.0)
         reach = np.maximum.reduceat(scores, self.block_starts) + ahead
         # A hair's breadth lower, since sums in another order may differ in their last digits.
         finish(~complete & (reach >= threshold * (1 - 1e-9)))
 
-        able = np.flatnonzero(np.repeat(complete, BLOCK_DOCUMENTS)[: len(scores)] & (scores > 0))
+        able = np.flatnonzero(np.repeat(complete, BLOCK_DOCUMENTS)[: len(scores)] & (scores > 0) & (scores >= least * (1 - 1e-9)))
         if len(able) > top:
             able = able[scores[able] >= np.partition(scores[able], -top)[-top]]
         able = able[np.lexsort((self.documents[able], -scores[able]))[:top]]
@@ -211,7 +213,8 @@ def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
 
     ``queries`` has query_id and text; each distinct word of the text counts once.
     Documents that share no word with a query are not listed, so a query may
-    have fewer rows, or none.  Equal scores are placed by doc_id.
+    have fewer rows, or none.  Equal scores are placed by doc_id.  Documents
+    without a doc_id are left out, and repeated rows count once.
     """
 
     def terms_of(batches):
@@ -236,6 +239,9 @@ def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
         "search",
     )
 
+    # As many tasks as run at once, however many shards there are.
+    searched = index.coalesce(index.sparkSession.sparkContext.defaultParallelism)
+
     def answers(part: int) -> DataFrame:
         # About QUERY_TERMS rows of 24 bytes.
         table = asked.where(F.col("part") == part).select("query_id", "term", "importance").toArrow()
@@ -246,19 +252,23 @@ def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
         ends = np.r_[starts[1:], len(ids)]
 
         def answered(batches):
+            # A task keeps the best documents of all its shards, so its answers do not grow with their number.
+            kept = Best(len(names), top)
             for batch in batches:
                 for row in range(batch.num_rows):
-                    shard = _Shard(batch, row, mean_length)
-                    found = [(name, *shard.best(terms[a:b], weights[a:b], top)) for name, a, b in zip(names, starts[: len(names)], ends)]
+                    shard, least = _Shard(batch, row, mean_length), kept.worst()
+                    found = [shard.best(terms[a:b], weights[a:b], top, bound) for a, b, bound in zip(starts, ends, least)]
                     if found:
-                        columns = [np.repeat(names, [len(ids) for _, ids, _ in found])]
-                        columns += [np.concatenate([answer[at] for answer in found]) for at in (1, 2)]
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "doc_id", "score"])
+                        slots = np.repeat(np.arange(len(names)), [len(documents) for documents, _ in found])
+                        kept.offer(slots, *(np.concatenate([answer[at] for answer in found]) for at in (0, 1)))
+            slot, place = np.nonzero(kept.scores > -np.inf)
+            columns = [names[slot], kept.items[slot, place], kept.scores[slot, place]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "doc_id", "score"])
 
-        return index.mapInArrow(answered, "query_id long, doc_id long, score double")
+        return searched.mapInArrow(answered, "query_id long, doc_id long, score double")
 
     found = answers(0)
     for part in range(1, blocks):
         found = found.unionAll(answers(part))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("place", place).where(F.col("place") <= top).select("query_id", "place", "doc_id", "score")
+    return found.distinct().withColumn("place", place).where(F.col("place") <= top).select("query_id", "place", "doc_id", "score")

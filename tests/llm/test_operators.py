@@ -12,7 +12,7 @@ from salarium.llm import quality
 from salarium.llm.components import connected_components
 from salarium.llm.fingerprints import fingerprint, likeness
 from salarium.llm.language import fit_languages, language_of
-from salarium.llm.mixing import mix_documents, permutation_key, plan_mix, source_targets, with_copies, word_count
+from salarium.llm.mixing import mix_documents, permutation_key, plan_mix, source_targets, with_shards, word_count
 from salarium.llm.near_duplicates import near_duplicate_classes
 from salarium.llm.ordering import running_total
 from salarium.llm.packing import pack_documents
@@ -88,10 +88,28 @@ def test_mix_on_odd_rows(odd_documents, no_documents):
     for documents in (odd_documents, no_documents):
         sized = documents.select("source", word_count("text").alias("size"), permutation_key().alias("key"))
         plan = plan_mix(sized)
-        copies = with_copies(sized, plan).collect()
-        assert len(copies) == documents.count() and all(row["copies"] <= 2 for row in copies)
+        copies = with_shards(sized, plan).collect()
+        assert len(copies) == documents.count() and all(len(row["shards"]) <= 2 for row in copies)
         mixed = mix_documents(documents, plan)
-        assert mixed.columns == documents.columns and mixed.count() == sum(row["copies"] for row in copies)
+        assert mixed.columns == documents.columns and mixed.count() == sum(len(row["shards"]) for row in copies)
+
+
+def test_every_shard_draws_a_fair_share_of_each_source(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.least(F.col("id") % 10, F.lit(2))).alias("source"), F.lit("two words").alias("text")
+    )
+    sized = rows.select("source", word_count("text").alias("size"), permutation_key().alias("key"))
+    plan = plan_mix(sized)
+    dealt = with_shards(sized, plan).select("source", "size", "target", F.explode_outer("shards").alias("shard"))
+    shares = dealt.where("shard is not null").groupBy("source", "shard").agg(F.sum("size").alias("words"), F.max("target").alias("target")).collect()
+    for source in ("s0", "s1", "s2"):
+        words = [row["words"] for row in shares if row["source"] == source]
+        target = next(row["target"] for row in shares if row["source"] == source)
+        assert len(words) == plan.shards and abs(sum(words) - target) <= 2
+    per_shard = Counter()
+    for row in shares:
+        per_shard[row["shard"]] += row["words"]
+    assert max(per_shard.values()) < 1.25 * min(per_shard.values())
 
 
 def test_packing_on_odd_rows(odd_documents, no_documents):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from salarium.llm import fingerprints, near_duplicates, tokens
-from salarium.llm.packing import plan_packing
+from salarium.llm.packing import fractional_packing, plan_packing
 from salarium.llm.secrets import find_secrets, token_checksum
 from salarium.llm.texts import hashed_words, shingles
 from salarium.llm.token_files import LANES, Coder, scaled_frequencies
@@ -100,6 +100,19 @@ def test_packing_plans_hold_every_piece_once():
     assert plan.total <= 1.01 * filled.sum() / 512 + 1
 
 
+def test_the_linear_program_is_solved_closely():
+    wanted = np.bincount(np.random.default_rng(4).integers(1, 513, 100_000), minlength=513)
+    solution = fractional_packing(wanted, 512)
+    covered = np.zeros(513)
+    for configuration, share in solution:
+        assert sum(units * together for units, together in configuration.items()) <= 512
+        for units, together in configuration.items():
+            covered[units] += together * share
+    least = (wanted * np.arange(513)).sum() / 512
+    assert sum(share for _, share in solution) <= least * 1.001
+    assert np.minimum(covered, wanted) @ np.arange(513) > 0.7 * least * 512
+
+
 def test_secrets_and_checksums():
     # All credentials here are made up for the test.
     digest = hashlib.sha1(b"x").hexdigest()
