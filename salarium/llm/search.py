@@ -26,7 +26,7 @@ K1, B = 1.2, 0.75
 TOP = 10
 
 #: Words from which on a shard is closed; the last document is kept whole.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 2_000_000
 #: Neighbouring documents that share a block.
 BLOCK_DOCUMENTS = 64
 #: Distinct query terms that are sent to all shards at once.
@@ -254,13 +254,17 @@ def search(index: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
         def answered(batches):
             # A task keeps the best documents of all its shards, so its answers do not grow with their number.
             kept = Best(len(names), top)
+
+            def search_shard(shard: _Shard) -> None:
+                found = [shard.best(terms[a:b], weights[a:b], top, least) for a, b, least in zip(starts, ends, kept.worst())]
+                if found:
+                    slots = np.repeat(np.arange(len(names)), [len(documents) for documents, _ in found])
+                    kept.offer(slots, *(np.concatenate([answer[at] for answer in found]) for at in (0, 1)))
+
             for batch in batches:
                 for row in range(batch.num_rows):
-                    shard, least = _Shard(batch, row, mean_length), kept.worst()
-                    found = [shard.best(terms[a:b], weights[a:b], top, bound) for a, b, bound in zip(starts, ends, least)]
-                    if found:
-                        slots = np.repeat(np.arange(len(names)), [len(documents) for documents, _ in found])
-                        kept.offer(slots, *(np.concatenate([answer[at] for answer in found]) for at in (0, 1)))
+                    # Only one shard is unpacked at a time.
+                    search_shard(_Shard(batch, row, mean_length))
             slot, place = np.nonzero(kept.scores > -np.inf)
             columns = [names[slot], kept.items[slot, place], kept.scores[slot, place]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "doc_id", "score"])
