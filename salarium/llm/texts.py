@@ -48,16 +48,22 @@ def _byte_codes() -> np.ndarray:
     return mix64(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=4)
-def _kept_powers(base: int, size: int) -> np.ndarray:
+#: Powers that a worker keeps; only a very long text needs more.
+_KEPT_POWERS = 1 << 20
+
+
+def _new_powers(base: int, size: int) -> np.ndarray:
     factors = np.full(size, base, np.uint64)
     factors[0] = 1
     return np.multiply.accumulate(factors)
 
 
+_kept_powers = lru_cache(maxsize=2)(_new_powers)
+
+
 def _powers(base: int, size: int) -> np.ndarray:
-    """base ** 0, 1, ... size - 1 modulo 2 ** 64.  A worker keeps them, but not those that only a very long text needs."""
-    return (_kept_powers if size <= 4 * SLICE_CHARS else _kept_powers.__wrapped__)(base, size)
+    """base ** 0, 1, ... modulo 2 ** 64, at least ``size`` of them."""
+    return _kept_powers(base, _KEPT_POWERS) if size <= _KEPT_POWERS else _new_powers(base, size)
 
 
 def hashed_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
