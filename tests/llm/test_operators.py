@@ -19,6 +19,7 @@ from salarium.llm.packing import pack_documents
 from salarium.llm.preferences import format_preferences
 from salarium.llm.quality import fit_quality, quality_score
 from salarium.llm.search import build_index, search
+from salarium.llm.storage import stored
 from salarium.llm.secrets import redact_secrets, secret_spans
 from salarium.llm.token_files import read_token_files, write_token_files
 from salarium.llm.tokens import vocabulary_path
@@ -207,3 +208,12 @@ def test_preferences_share_their_prompt(spark):
         (2, "prompt", 0): ("<|end|>\n", False),
     }
     assert format_preferences(turns.where("false")).count() == 0
+
+
+def test_large_rows_are_written_one_at_a_time(spark):
+    import pyarrow.parquet as pq
+
+    rows = spark.range(30).selectExpr("id", "repeat('x', 1000) AS body").coalesce(1)
+    (file,) = stored(rows, "large_rows", large_rows=True).inputFiles()
+    found = pq.ParquetFile(file.removeprefix("file://"))
+    assert found.metadata.num_row_groups == 30 and found.read().num_rows == 30
