@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salarium.operators.ranks import exact_medians
+from salarium.operators.ranks import exact_medians, with_group_row
 
 # Reference SQL (DuckDB) of ``stray_rates`` over ``salary_records`` and ``salary_loads`` together.
 CURRENCY_RATE_CHECK_SQL = """
@@ -41,4 +41,5 @@ def stray_rates(clean: DataFrame) -> DataFrame:
     medians = exact_medians(rated, "salary_currency", "usd_rate").withColumnRenamed("median", "median_rate")
     strays = F.abs(F.col("usd_rate") - F.col("median_rate")) > F.abs("median_rate") / 4
     unconverted = (F.col("salary") == 0) & (F.col("salary_in_usd") != 0)
-    return rated.join(medians, "salary_currency", "left").where(strays | unconverted).select(*rated.columns, "median_rate")
+    placed = with_group_row(rated, medians, "salary_currency", "record_id", "left")
+    return placed.where(strays | unconverted).select(*rated.columns, "median_rate")

@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 #: Parts that the values around a median are ranked in.
 PARTS = 1024
 
+#: Parts that a group's rows are dealt into to meet the group's own row.
+SHARES = 64
+
+
+def with_group_row(rows: DataFrame, groups: DataFrame, group: str, dealt_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to the one row that ``groups`` has for each ``group``.
+
+    Rows of a group are dealt by their ``dealt_by``, which should vary, so a
+    very common group is spread over many tasks.
+    """
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(dealt_by), F.lit(SHARES)))
+    copies = groups.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+    return dealt.join(copies, [group, "_share"], how).drop("_share")
+
 
 def running_sum(rows: DataFrame, groups: list[str], bucket: str, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the group's rows before this one in ``order``.
@@ -32,8 +46,8 @@ def running_sum(rows: DataFrame, groups: list[str], bucket: str, order: list[str
 def exact_medians(values: DataFrame, group: str, value: str) -> DataFrame:
     """(``group``, median): the exact median of each group's non-null ``value``, the mean of the middle two if even.
 
-    A quantile sketch brackets each median closely.  Only values inside the
-    bracket are then ranked, equal ones as one row, in parts of the bracket.
+    A quantile sketch brackets each median closely.  Equal values are counted
+    as one row, and only those inside the bracket are ranked, in parts of it.
     """
     known = values.where(F.col(value).isNotNull()).select(group, F.col(value).alias("v"))
     bracket = F.percentile_approx("v", [0.499, 0.501], 10_000)
@@ -44,10 +58,10 @@ def exact_medians(values: DataFrame, group: str, value: str) -> DataFrame:
     inside, width = F.col("v") >= F.col("low"), F.col("high") - F.col("low")
     part = F.when(~inside, -1).when(width > 0, F.floor((F.col("v") - F.col("low")) / width * PARTS)).otherwise(0)
     counted = (
-        known.join(groups, group)
+        with_group_row(known.groupBy(group, "v").agg(F.count(F.lit(1)).alias("copies")), groups, group, "v")
         .where("v <= high")
         .groupBy(group, "n", part.alias("part"), F.when(inside, F.col("v")).alias("v"))
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
     )
     ranked = running_sum(counted, [group], "part", ["v"], "copies", "before")
     lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1

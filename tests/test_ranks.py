@@ -35,3 +35,23 @@ def test_no_task_ranks_a_whole_title(spark):
     usd = np.arange(50_000) * 7 % 300_000
     want = [(*row, *((50_000, float((usd < row[2]).mean())) if row[0] != "se" and row[1] == "Common" else (0, None))) for row in asked]
     assert sorted(map(repr, map(tuple, placed.collect()))) == sorted(map(repr, want))
+
+
+def test_no_task_meets_a_whole_currency(spark):
+    from salarium.operators.ranks import with_group_row
+
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(10_000).select("id", F.lit("USD").alias("currency"))
+        groups = spark.createDataFrame([("USD", 1.5)], "currency string, rate double")
+        joined = with_group_row(rows, groups, "currency", "id")
+        tasks = joined.where("rate = 1.5").groupBy(F.spark_partition_id()).count().collect()
+        plan = exact_medians(rows, "currency", "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    assert sum(task["count"] for task in tasks) == 10_000 and len(tasks) > 1
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("_share" in line or "part" in line for line in joins)
