@@ -2,7 +2,7 @@
 
 Each file carries its own header, may use CRLF line ends and may quote fields
 holding commas, quotes or line breaks.  Tokenising runs per file inside
-``mapInPandas`` with Python's ``csv`` reader, so files parse in parallel on
+``mapInArrow`` with Python's ``csv`` reader, so files parse in parallel on
 the executors; binding fields to columns by header name, typing and
 publishing are Spark expressions on the exploded records.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import csv
 import io
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,7 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("fields", T.ArrayType(T.StringType())),
     ]
 )
+_RECORD_TYPES = [pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())]
 
 
 def split_records(text: str):
@@ -57,17 +58,31 @@ def split_records(text: str):
         yield header, record_no, row
 
 
+#: Characters of headers and fields that a task hands on at a time, so that its memory does not follow the number of files.
+CHARS_PER_BATCH = 4_000_000
+
+
 def _tokenise(batches):
-    for pdf in batches:
-        out = {"file_name": [], "record_no": [], "header": [], "fields": []}
-        for name, content in zip(pdf["file_name"], pdf["content"]):
-            for header, record_no, row in split_records(content):
-                out["file_name"].append(name)
-                out["record_no"].append(record_no)
-                out["header"].append(header)
-                out["fields"].append(row)
-        if out["file_name"]:
-            yield pd.DataFrame(out)
+    held: list[tuple] = []
+    size = 0
+
+    def batch():
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*held), _RECORD_TYPES)]
+        held.clear()
+        return pa.RecordBatch.from_arrays(columns, RECORD_SCHEMA.names)
+
+    for files in batches:
+        for name, content in zip(files.column("file_name"), files.column("content")):
+            name = name.as_py()
+            for header, record_no, row in split_records(content.as_py()):
+                held.append((name, record_no, header, row))
+                # A field costs memory even if it is empty.
+                size += sum(map(len, header)) + sum(map(len, row)) + 8 * (len(header) + len(row))
+                if size >= CHARS_PER_BATCH:
+                    size = 0
+                    yield batch()
+    if held:
+        yield batch()
 
 
 def landed_files(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -85,7 +100,7 @@ def landed_files(spark, folder: str, pattern: str = "*.csv") -> DataFrame:
 def csv_records(files: DataFrame) -> DataFrame:
     """One row per CSV record: file_name, record_no, header, fields (all text)."""
     ship_with_tasks(__name__)
-    return files.select("file_name", "content").mapInPandas(_tokenise, RECORD_SCHEMA)
+    return files.select("file_name", "content").mapInArrow(_tokenise, RECORD_SCHEMA)
 
 
 def field_by_name(name: str) -> Column:

@@ -134,3 +134,17 @@ def test_publishers_at_once_lose_nothing(spark, tmp_dir, monkeypatch):
     found = spark.read.parquet(f"{tmp_dir}/topic").collect()
     assert sorted(bytes(row["msg_value"]).decode() for row in found) == sorted(sum(texts, []))
     assert len({row["msg_offset"] for row in found}) == len(found)
+
+
+def test_records_are_handed_on_in_small_batches(monkeypatch):
+    import pyarrow as pa
+
+    from salarium.sources import csv_files
+
+    monkeypatch.setattr(csv_files, "CHARS_PER_BATCH", 1000)
+    content = "a,b\n" + "".join(f"{i},x\n" for i in range(500))
+    files = pa.RecordBatch.from_pydict({"file_name": ["one", "none", "two"], "content": [content, None, content]})
+    found = list(csv_files._tokenise([files, files]))
+    assert max(batch.num_rows for batch in found) < 60
+    rows = [(row["file_name"], row["record_no"], row["fields"]) for batch in found for row in batch.to_pylist()]
+    assert rows == [(name, i + 1, [str(i), "x"]) for name in ("one", "two") for i in range(500)] * 2
