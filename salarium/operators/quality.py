@@ -82,12 +82,17 @@ def quality_report(salaries: DataFrame, columns=None) -> DataFrame:
 def repeated_records(salaries: DataFrame, columns=None, id_col: str = "record_id") -> DataFrame:
     """Groups of two or more rows equal in ``columns`` (NULL = NULL, NaN = NaN).
 
-    One hash aggregate keyed on the row values; Spark's grouping treats NULLs
-    and NaNs as equal keys.
+    Rows are first counted by a hash of their values, and only those whose hash
+    repeats are compared in full, so that no task holds all distinct rows of
+    its input.  Both the hash and Spark's grouping treat NULLs and NaNs as equal.
     """
     columns = list(columns or SALARY_FIELDS)
+    hashed = salaries.select(id_col, *columns, F.xxhash64(*columns).alias("_hash"))
+    # Dealt by hash before they are counted: a task then counts a share of the hashes, however large its file was.
+    hashes = hashed.select("_hash").repartition("_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
     return (
-        salaries.groupBy(*columns)
+        hashed.join(hashes.where("_rows >= 2"), "_hash", "left_semi")
+        .groupBy(*columns)
         .agg(F.min(id_col).alias("first_record_id"), F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
         .select("first_record_id", *columns, "copies")

@@ -38,3 +38,15 @@ def test_summary_mean_is_exact_beyond_double_precision(spark):
     rows = [(i, "SE", "Analyst", "M", usd, 0.0) for i, usd in enumerate([2**60, *[1] * 98, -(2**60)])]
     columns = "record_id long, experience_level string, job_title string, company_size string, salary_in_usd long, remote_ratio double"
     assert salary_summary(spark.createDataFrame(rows, columns).coalesce(1)).first()["average_salary"] == 0.98
+
+
+def test_only_repeated_hashes_are_compared_in_full(spark):
+    from salarium.operators.quality import repeated_records
+
+    nan = float("nan")
+    rows = [(1, "a", nan), (2, "a", nan), (3, None, 0.0), (4, None, -0.0), (5, "b", 1.0), (6, "a", None)]
+    repeated = repeated_records(spark.createDataFrame(rows, "record_id long, name string, x double"), ["name", "x"])
+    assert sorted((row["first_record_id"], row["copies"]) for row in repeated.collect()) == [(1, 2), (3, 2)]
+    lines = repeated._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    whole = next(at for at, line in enumerate(lines) if "Aggregate [name" in line)
+    assert any("LeftSemi" in line for line in lines[whole:])
