@@ -33,6 +33,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def create_file(spark: SparkSession, path: str) -> bool:
     """Create an empty file unless it exists; of several callers at once, one gets True."""
     fs, p = _fs_path(spark, path)
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates later, and two callers may both succeed.
+        fs.mkdirs(p.getParent())
+        return bool(spark.sparkContext._jvm.java.io.File(p.toUri().getPath()).createNewFile())
     try:
         return bool(fs.createNewFile(p))
     except Py4JJavaError as error:
