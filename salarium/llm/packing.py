@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType
 from salarium.llm.ordering import running_total
 from salarium.llm.storage import stored
 from salarium.llm.texts import text_slices
-from salarium.llm.tokens import encoder, vocabulary_path
+from salarium.llm.tokens import ENCODED_CHARS, encoder, vocabulary_path
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -59,7 +59,7 @@ def document_pieces(documents: DataFrame, vocabulary: str, capacity: int = SEQUE
         encode = encoder(vocabulary).encode
         for batch in batches:
             done = 0
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), ENCODED_CHARS):
                 ids, counts = encode(part)
                 documents = batch.column("doc_id").slice(done, len(part)).to_pylist()
                 done += len(part)

@@ -77,6 +77,22 @@ def test_ids_of_letters_that_carry_marks_and_of_random_signs(monkeypatch):
             assert got == want.ids, repr(text)
 
 
+def test_a_word_is_tokenized_once_whatever_signs_follow_it():
+    encoder = Encoder(vocabulary_path())
+    tokenizer, seen = encoder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    text = "l'homme, L'homme. l'homme!? l'homme"
+    for _ in range(2):
+        assert encoder.encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum("homme" in piece for piece in seen) == 1
+
+
 @pytest.mark.parametrize("size", [0, 1, LANES, LANES + 1, 300_000])
 def test_token_blocks_decode_to_what_was_encoded(size):
     ids = (np.random.default_rng(1).zipf(1.3, size) % 5000).astype(np.uint32)
