@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salarium.llm.ordering import shuffle_partitions
 from salarium.llm.storage import stored
 from salarium.llm.texts import text_slices
-from salarium.llm.tokens import encoder
+from salarium.llm.tokens import ENCODED_CHARS, encoder
 
 #: Frequencies add up to this power of two.
 SCALE_BITS = 22
@@ -118,7 +118,7 @@ def _tokenized(documents: DataFrame, vocabulary: str, end: int) -> DataFrame:
     def encoded(batches):
         for batch in batches:
             done = 0
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), ENCODED_CHARS):
                 ids, counts = encoder(vocabulary).encode(part)
                 code = np.insert(ids, np.cumsum(counts), end).tobytes()
                 bounds = ids.itemsize * np.cumsum(np.r_[0, counts + 1])
