@@ -1,6 +1,9 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -93,6 +96,27 @@ def test_a_word_is_tokenized_once_whatever_signs_follow_it():
     assert sum("homme" in piece for piece in seen) == 1
 
 
+def test_memory_goes_back_after_a_column_of_texts():
+    code = """if True:
+        import re
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        from salarium.llm.texts import text_slices
+
+        def held():
+            return int(re.search(r"\\nPss_Anon:\\s+(\\d+)", open("/proc/self/smaps_rollup").read())[1]) >> 10
+
+        column = pa.array(["a b c d " * 50] * 1000)
+        before = held()
+        for _ in text_slices(column):
+            spare = [pc.utf8_split_whitespace(column) for _ in range(60)]
+            del spare
+        print(held() - before)
+    """
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, cwd=Path(__file__).parents[2])
+    assert int(found.stdout) < 40
+
+
 @pytest.mark.parametrize("size", [0, 1, LANES, LANES + 1, 300_000])
 def test_token_blocks_decode_to_what_was_encoded(size):
     ids = (np.random.default_rng(1).zipf(1.3, size) % 5000).astype(np.uint32)
